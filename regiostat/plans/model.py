@@ -81,9 +81,9 @@ def build_department(employment_raw: DataFrame, config: ModelConfig = ModelConfi
         "department_id",
         "province_id",
         fold_name("department", config.accent_source, config.accent_target).alias("department"),
-    ).distinct()
+    )
     added = literal_table(spark, [config.added_department], DEPARTMENT)
-    return conform_schema(union_all([names, added]), DEPARTMENT)
+    return conform_schema(union_all([conform_schema(names, DEPARTMENT), added]).distinct(), DEPARTMENT)
 
 
 def build_province(employment_raw: DataFrame) -> DataFrame:
