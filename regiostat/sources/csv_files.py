@@ -108,7 +108,9 @@ def csv_sink(tables: Mapping[str, DataFrame], directory: str) -> dict[str, str]:
     """Writes each table as a CSV folder with a header under ``directory/<name>``.
 
     Values are written exactly: quotes are doubled, leading and trailing
-    spaces kept. An existing folder is never overwritten; pass a new directory.
+    spaces kept. NULL is written as an empty field and empty text as ``""``;
+    Spark's reader turns both back into NULL. An existing folder is never
+    overwritten; pass a new directory.
     Returns the folder of each table.
     """
     written = {}
