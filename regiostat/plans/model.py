@@ -11,6 +11,7 @@ adaptive execution decides at run time whether to broadcast them.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -216,19 +217,66 @@ def employment_cube(employment: DataFrame) -> DataFrame:
     )
 
 
-def build_model(spark: SparkSession, raw: RawInputs, config: ModelConfig = ModelConfig()) -> Model:
-    """All nine model tables, as lazy DataFrames over the raw inputs."""
-    department = build_department(raw.employment_raw, config)
-    province = build_province(raw.employment_raw)
-    staged = stage_schools(raw.school_raw)
-    return Model(
-        province=province,
-        department=department,
-        activity=build_activity(raw.activity_raw),
-        employment=build_employment(raw.employment_raw, config),
-        population=build_population(raw.census_grid, config),
-        school=build_school(staged),
-        school_location=build_school_location(staged, department, province, config),
-        level=build_level(spark, config),
-        school_level=build_school_level(staged, config),
-    )
+class BuiltModel:
+    """The nine model tables of one build, each built from the raw inputs on first use.
+
+    A job that reads two tables builds and analyses only those two, and the
+    catalogue tables are built once and shared by every table that needs them.
+    """
+
+    def __init__(self, spark: SparkSession, raw: RawInputs, config: ModelConfig = ModelConfig()) -> None:
+        self.spark = spark
+        self.raw = raw
+        self.config = config
+
+    @cached_property
+    def province(self) -> DataFrame:
+        return build_province(self.raw.employment_raw)
+
+    @cached_property
+    def department(self) -> DataFrame:
+        return build_department(self.raw.employment_raw, self.config)
+
+    @cached_property
+    def activity(self) -> DataFrame:
+        return build_activity(self.raw.activity_raw)
+
+    @cached_property
+    def employment(self) -> DataFrame:
+        return build_employment(self.raw.employment_raw, self.config)
+
+    @cached_property
+    def population(self) -> DataFrame:
+        return build_population(self.raw.census_grid, self.config)
+
+    @cached_property
+    def staged_schools(self) -> DataFrame:
+        return stage_schools(self.raw.school_raw)
+
+    @cached_property
+    def school(self) -> DataFrame:
+        return build_school(self.staged_schools)
+
+    @cached_property
+    def school_location(self) -> DataFrame:
+        return build_school_location(self.staged_schools, self.department, self.province, self.config)
+
+    @cached_property
+    def level(self) -> DataFrame:
+        return build_level(self.spark, self.config)
+
+    @cached_property
+    def school_level(self) -> DataFrame:
+        return build_school_level(self.staged_schools, self.config)
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {name: getattr(self, name) for name in Model.__dataclass_fields__}
+
+    def with_tables(self, **tables: DataFrame) -> Model:
+        current = {name: tables[name] if name in tables else getattr(self, name) for name in Model.__dataclass_fields__}
+        return Model(**current)
+
+
+def build_model(spark: SparkSession, raw: RawInputs, config: ModelConfig = ModelConfig()) -> BuiltModel:
+    """The nine model tables over the raw inputs, each built when first used."""
+    return BuiltModel(spark, raw, config)

@@ -211,6 +211,5 @@ def school_location_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def school_unresolved(spark: SparkSession, root: str) -> DataFrame:
-    raw = _raw(spark, root)
-    model = build_model(spark, raw)
-    return checks.school_unresolved(stage_schools(raw.school_raw), model)
+    model = _model(spark, root)
+    return checks.school_unresolved(model.staged_schools, model)
