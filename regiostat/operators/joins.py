@@ -15,6 +15,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Largest number of rows a dimension may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Marks ``df`` for broadcast when it has at most ``max_rows`` rows, else leaves it as it is.
+
+    The check counts at most ``max_rows + 1`` rows, so apply it to a table
+    that is already materialised (a checkpoint), where counting is a cheap read
+    of the stored result. A larger table stays unmarked and joins by shuffle,
+    with adaptive execution free to split skewed keys.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
 def join_inner(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Inner equi-join on one key; NULL keys never match."""
     return left.join(right, key if isinstance(key, str) else list(key), "inner")

@@ -29,7 +29,7 @@ def activity_duplicate_codes(model: Model) -> DataFrame:
 
 def department_name_collisions(model: Model, config: ModelConfig = ModelConfig()) -> DataFrame:
     """Province and department name pairs of the matching catalogue that point to several ids."""
-    entries = school_name_entries(model.department, model.province, config)
+    entries = school_name_entries(model.catalogue, config)
     return (
         entries.groupBy("province", "department")
         .agg(F.count_distinct("department_id").alias("ids"))
@@ -99,7 +99,7 @@ def school_location_orphans(model: Model) -> DataFrame:
 
 def school_unresolved(staged: DataFrame, model: Model, config: ModelConfig = ModelConfig()) -> DataFrame:
     """Raw province and department spellings of registry rows that got no department."""
-    resolved = resolve_school_departments(staged, model.department, model.province, config)
+    resolved = resolve_school_departments(staged, model.catalogue, config)
     return (
         resolved.where(F.col("department_id").isNull())
         .groupBy("province", "department")

@@ -36,6 +36,8 @@ from regiostat.sources.schemas import (
     SCHOOL_LOCATION,
     SCHOOL_RAW,
 )
+from regiostat.operators.joins import broadcast_if_small
+from regiostat.session import materialize
 from regiostat.sources.tables import RawInputs
 
 
@@ -59,6 +61,11 @@ class Model:
     level: DataFrame
     school_level: DataFrame
 
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        """Department rows with their province names (see ``department_catalogue``)."""
+        return department_catalogue(self.department, self.province)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.__dataclass_fields__}
 
@@ -71,27 +78,39 @@ def build_level(spark: SparkSession, config: ModelConfig = ModelConfig()) -> Dat
     return literal_table(spark, [(lv.level_id, lv.modality, lv.label) for lv in config.levels], LEVEL)
 
 
-def build_department(employment_raw: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
-    """Distinct (id, province id, folded upper-case name) over all years, plus the added department.
+def place_names(employment_raw: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """Distinct (department id, province id, folded department name, upper-cased province name).
 
-    Folding maps only the configured characters and does not trim, so one id
-    can have several names and one name several ids.
+    Both catalogues are projections of this one table, so the facts of every
+    year are scanned once for both; partial aggregation reduces each input
+    task to its few distinct names before anything is shuffled.
     """
-    spark = employment_raw.sparkSession
-    names = employment_raw.select(
+    return employment_raw.select(
         "department_id",
         "province_id",
         fold_name("department", config.accent_source, config.accent_target).alias("department"),
-    )
+        F.upper("province").alias("province"),
+    ).distinct()
+
+
+def build_department(employment_raw: DataFrame, config: ModelConfig = ModelConfig(), names: DataFrame | None = None) -> DataFrame:
+    """Distinct (id, province id, folded upper-case name) over all years, plus the added department.
+
+    Folding maps only the configured characters and does not trim, so one id
+    can have several names and one name several ids. ``names`` may pass an
+    already computed ``place_names`` table to project from.
+    """
+    spark = employment_raw.sparkSession
+    source = place_names(employment_raw, config) if names is None else names
     added = literal_table(spark, [config.added_department], DEPARTMENT)
-    return conform_schema(union_all([conform_schema(names, DEPARTMENT), added]).distinct(), DEPARTMENT)
+    return conform_schema(union_all([conform_schema(source, DEPARTMENT), added]).distinct(), DEPARTMENT)
 
 
-def build_province(employment_raw: DataFrame) -> DataFrame:
+def build_province(employment_raw: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Distinct (province id, upper-cased name); accents are kept and nothing is trimmed."""
-    return conform_schema(
-        employment_raw.select("province_id", F.upper("province").alias("province")).distinct(), PROVINCE
-    )
+    if names is None:
+        names = employment_raw.select("province_id", F.upper("province").alias("province"))
+    return conform_schema(names.select("province_id", "province").distinct(), PROVINCE)
 
 
 def build_activity(activity_raw: DataFrame) -> DataFrame:
@@ -127,13 +146,12 @@ def department_catalogue(department: DataFrame, province: DataFrame) -> DataFram
     )
 
 
-def school_name_entries(department: DataFrame, province: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
+def school_name_entries(catalogue: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
     """Catalogue entries that registry names are matched against: ``department_id, province, department``.
 
     The configured province aliases rename catalogue provinces for this match
     only; reports keep the catalogue names.
     """
-    catalogue = department_catalogue(department, province)
     return catalogue.select(
         "department_id",
         recode("province", config.province_aliases).alias("province"),
@@ -143,8 +161,7 @@ def school_name_entries(department: DataFrame, province: DataFrame, config: Mode
 
 def resolve_school_departments(
     staged: DataFrame,
-    department: DataFrame,
-    province: DataFrame,
+    catalogue: DataFrame,
     config: ModelConfig = ModelConfig(),
 ) -> DataFrame:
     """Registry rows with the department they belong to, as ``department_id``.
@@ -152,11 +169,12 @@ def resolve_school_departments(
     A row matches a catalogue entry when its folded department and province
     names equal the entry's names; it gets one output row per matching entry.
     An unmatched row takes the id of its raw department text from the override
-    list, else NULL, and stays. The registry is the big side of a left join on
-    the two folded names; a name that holds many schools is split by adaptive
-    skew handling if the join is not broadcast.
+    list, else NULL, and stays. ``catalogue`` is ``department_catalogue`` of the
+    model. The registry is the big side of a left join on the two folded
+    names: with a broadcast catalogue it is never shuffled, and otherwise a
+    name that holds many schools is split by adaptive skew handling.
     """
-    entries = school_name_entries(department, province, config).withColumnRenamed("department_id", "_entry_id")
+    entries = school_name_entries(catalogue, config).withColumnRenamed("department_id", "_entry_id")
 
     def fold(c: str):
         return fold_name(c, config.accent_source, config.accent_target)
@@ -175,12 +193,11 @@ def resolve_school_departments(
 
 def build_school_location(
     staged: DataFrame,
-    department: DataFrame,
-    province: DataFrame,
+    catalogue: DataFrame,
     config: ModelConfig = ModelConfig(),
 ) -> DataFrame:
     """Each registry row with its resolved department; unresolved rows stay with NULL."""
-    return conform_schema(resolve_school_departments(staged, department, province, config), SCHOOL_LOCATION)
+    return conform_schema(resolve_school_departments(staged, catalogue, config), SCHOOL_LOCATION)
 
 
 def flatten_census(census_grid: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
@@ -220,8 +237,13 @@ def employment_cube(employment: DataFrame) -> DataFrame:
 class BuiltModel:
     """The nine model tables of one build, each built from the raw inputs on first use.
 
-    A job that reads two tables builds and analyses only those two, and the
-    catalogue tables are built once and shared by every table that needs them.
+    A job that reads two tables builds and analyses only those two. The
+    catalogue tables (provinces, departments, their join, activities) are
+    small tables derived from big inputs. The distinct place names of the facts
+    are computed once, in one scan, and checkpointed to the shared folder; the
+    catalogues are projections of that checkpoint, each broadcast when its
+    counted row count is within the broadcast bound, so no job scans the facts
+    again to rebuild them and joins against them leave the big side unshuffled.
     """
 
     def __init__(self, spark: SparkSession, raw: RawInputs, config: ModelConfig = ModelConfig()) -> None:
@@ -229,17 +251,22 @@ class BuiltModel:
         self.raw = raw
         self.config = config
 
+    @cached_property
+    def place_names(self) -> DataFrame:
+        """The distinct place names of the facts, computed once and checkpointed."""
+        return materialize(place_names(self.raw.employment_raw, self.config))
+
     @cached_property
     def province(self) -> DataFrame:
-        return build_province(self.raw.employment_raw)
+        return broadcast_if_small(build_province(self.raw.employment_raw, self.place_names))
 
     @cached_property
     def department(self) -> DataFrame:
-        return build_department(self.raw.employment_raw, self.config)
+        return broadcast_if_small(build_department(self.raw.employment_raw, self.config, self.place_names))
 
     @cached_property
     def activity(self) -> DataFrame:
-        return build_activity(self.raw.activity_raw)
+        return broadcast_if_small(build_activity(self.raw.activity_raw))
 
     @cached_property
     def employment(self) -> DataFrame:
@@ -259,7 +286,12 @@ class BuiltModel:
 
     @cached_property
     def school_location(self) -> DataFrame:
-        return build_school_location(self.staged_schools, self.department, self.province, self.config)
+        return build_school_location(self.staged_schools, self.catalogue, self.config)
+
+    @cached_property
+    def catalogue(self) -> DataFrame:
+        """Department rows with their province names, projected from the checkpointed place names."""
+        return broadcast_if_small(department_catalogue(self.department, self.province))
 
     @cached_property
     def level(self) -> DataFrame:

@@ -95,7 +95,7 @@ def registry_school_level(spark: SparkSession, root: str) -> DataFrame:
 def registry_school_location(spark: SparkSession, root: str) -> DataFrame:
     """Resolved departments of the records parsed from the raw registry lines."""
     model = _model(spark, root)
-    return build_school_location(stage_schools(registry_parse(spark, root)), model.department, model.province)
+    return build_school_location(stage_schools(registry_parse(spark, root)), model.catalogue)
 
 
 def model_build(spark: SparkSession, root: str) -> DataFrame:

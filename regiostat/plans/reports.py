@@ -27,7 +27,7 @@ from regiostat.operators.joins import join_aggregates
 from regiostat.operators.ordering import bottom_k, sort_rows, top_k
 from regiostat.operators.reshape import union_all, unpivot_pairs
 from regiostat.operators.windows import argmax_with_ties, rank_groups
-from regiostat.plans.model import Model, department_catalogue
+from regiostat.plans.model import Model
 
 
 def _is_female(config: ModelConfig):
@@ -36,7 +36,7 @@ def _is_female(config: ModelConfig):
 
 def catalogue(model: Model) -> DataFrame:
     """Catalogue rows of the model: department rows with their province names."""
-    return department_catalogue(model.department, model.province)
+    return model.catalogue
 
 
 def department_offerings(model: Model, config: ModelConfig = ModelConfig()) -> DataFrame:
@@ -202,8 +202,7 @@ def schools_by_department(model: Model) -> DataFrame:
         .distinct()
     )
     return (
-        located.join(model.department, "department_id", "inner")
-        .join(model.province, "province_id", "inner")
+        located.join(catalogue(model), "department_id", "inner")
         .groupBy("province", "department")
         .agg(F.count_distinct("school_id").cast("long").alias("schools"))
     )

@@ -39,13 +39,11 @@ def shared_model(model: Model) -> Model:
 
     The facts are replaced by their cube (one row per department, activity and
     gender), which every report reduces to the same answers, so the fact table
-    is scanned once for all reports. The level table is a literal and stays.
+    is scanned once for all reports. The catalogue tables of a built model are
+    already checkpointed when first used, and the level table is a literal.
     """
     return model.with_tables(
         employment=materialize(employment_cube(model.employment)),
-        department=materialize(model.department),
-        province=materialize(model.province),
-        activity=materialize(model.activity),
         population=materialize(model.population),
         school_location=materialize(model.school_location.select("school_id", "department_id")),
         school_level=materialize(model.school_level),

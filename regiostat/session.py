@@ -37,11 +37,29 @@ def fresh_folder(spark: SparkSession, prefix: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Computes ``df`` once and cuts its lineage with a reliable checkpoint.
+def materialize(df: DataFrame, prefix: str = "table") -> DataFrame:
+    """Computes ``df`` once, writes it as Parquet to a new shared folder and reads it back.
 
-    Later readers start from the checkpoint files, so a lost executor costs a
-    re-read, not a recomputation from the raw inputs.
+    This cuts the lineage like a checkpoint, in one computation (a reliable
+    RDD checkpoint would compute the plan a second time to write it), and the
+    table read back carries its real file size, which the planner uses when it
+    decides whether a join side is small enough to broadcast. Later readers
+    start from the files, so a lost executor costs a re-read, not a
+    recomputation from the raw inputs.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_folder(spark, prefix)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def materialize_dimension(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Materialises a small table derived from big inputs and broadcasts it if its size allows.
+
+    The table is computed once, so the big input is scanned once however many
+    joins use it, and joins against it avoid shuffling the big side whenever
+    the counted rows are within the broadcast bound.
+    """
+    from regiostat.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
+
+    return broadcast_if_small(materialize(df), BROADCAST_MAX_ROWS if max_rows is None else max_rows)
