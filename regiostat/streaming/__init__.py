@@ -1 +1,5 @@
 """Incremental ingestion of registry lines with Structured Streaming."""
+
+from regiostat.streaming.registry import parse_registry_stream, registry_line_stream
+
+__all__ = ["parse_registry_stream", "registry_line_stream"]
