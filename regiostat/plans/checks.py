@@ -57,15 +57,21 @@ def population_duplicate_keys(model: Model) -> DataFrame:
 def school_duplicate_ids(school_raw: DataFrame) -> DataFrame:
     """School ids listed more than once, with their row count and number of different whole rows.
 
-    Whole rows are compared with NULLs equal by grouping on every column first,
-    which also shrinks plain repeats before the per-id aggregate.
+    The repeated ids are found first from the id column alone, so only the rows
+    of repeated ids (a small share of the registry) are shuffled whole. Whole
+    rows are compared with NULLs equal by grouping on every column.
     """
-    whole = school_raw.groupBy(*school_raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return (
-        whole.groupBy("school_id")
-        .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
-        .where(F.col("rows") > 1)
+    repeated = (
+        school_raw.groupBy("school_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+    )
+    rows_of_repeated = school_raw.join(repeated.select("school_id"), "school_id", "left_semi")
+    distinct_rows = (
+        rows_of_repeated.groupBy(*school_raw.columns)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy("school_id")
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
+    return repeated.join(distinct_rows, "school_id", "inner").select("school_id", "rows", "distinct_rows")
 
 
 def population_orphans(model: Model) -> DataFrame:

@@ -3,10 +3,10 @@
 Spark's CSV reader has no option to skip leading lines, and a DataFrame has no
 row order. ``text_lines`` recovers each line's number within its file from the
 scan itself: every input split is read by one task in file order, so a
-monotonically increasing id taken at the scan orders the lines of a split, and
-the line counts of earlier splits of the same file give the offset. Only a
-table with one row per split is aggregated; no file is ever gathered into one
-task.
+monotonically increasing id taken at the scan numbers the lines of a split,
+and the line counts of earlier splits of the same file give the offset. Only
+a table with one row per split is aggregated; no file is ever gathered into
+one task and the lines are not shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regiostat.session import materialize_dimension
+
 # Texts read as missing values, as spreadsheet and CSV exports write them.
 DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "#N/A")
 
@@ -58,24 +60,29 @@ def csv_scan(
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path`` as ``(file, line_no, line)``, numbered from 1 per file."""
-    raw = spark.read.text(path).select(
+    """Every line of the text files under ``path`` as ``(file, line_no, line)``, numbered from 1 per file.
+
+    A monotonically increasing id taken at the scan rises by one per line
+    within an input partition, and the lines of one split are read together,
+    in order. So a line's number is its id minus the first id of its split,
+    plus the lines of the file's earlier splits. Only the table of splits (one
+    row per split) is aggregated and broadcast; the lines are never shuffled.
+    """
+    scanned = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
         F.col("value").alias("line"),
     )
-    in_block = Window.partitionBy("file", "_block").orderBy("_seq")
-    numbered = raw.withColumn("_no_in_block", F.row_number().over(in_block))
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        numbered.groupBy("file", "_block")
-        .agg(F.count(F.lit(1)).alias("_lines"))
+    splits = (
+        scanned.groupBy("file", "_block")
+        .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_lines"))
         .withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
         .drop("_lines")
     )
-    return numbered.join(offsets, ["file", "_block"], "inner").select(
-        "file", (F.col("_offset") + F.col("_no_in_block")).cast("long").alias("line_no"), "line"
+    return scanned.join(materialize_dimension(splits, 1_000_000), ["file", "_block"], "inner").select(
+        "file", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("long").alias("line_no"), "line"
     )
 
 

@@ -5,8 +5,9 @@ The header decides which column holds which field: the registry repeats level
 labels for other modalities after the common-level columns, so every label is
 resolved to the first column that carries it. Parsing is pure column
 expressions (a regular-expression tokenizer and array lookups), so it runs in
-generated code on the executors; the only join is records to the one header
-row of their file, a table with one row per file.
+generated code on the executors. The only join is records to the header of
+their file: the headers (one row per file) are written once and broadcast
+when their count allows, so the records themselves are never shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.config import REGISTRY_COLUMNS, ModelConfig
+from regiostat.session import materialize_dimension
 from regiostat.sources.schemas import LEVEL_FLAGS
 
 # One CSV field preceded by its comma: a quoted field (doubled quotes inside),
@@ -70,7 +72,7 @@ def parse_registry(lines: DataFrame, config: ModelConfig = ModelConfig()) -> Dat
     records = text.where((F.col("line_no") > header_no) & (F.col("line") != "")).select(
         "file", "line_no", csv_fields("line").alias("_fields")
     )
-    joined = records.join(headers, "file", "inner")
+    joined = records.join(materialize_dimension(headers), "file", "inner")
     return joined.select(
         "file",
         "line_no",
