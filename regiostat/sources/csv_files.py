@@ -36,16 +36,23 @@ def csv_scan(
     path: str,
     schema: T.StructType | None = None,
     null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS,
+    infer_types: bool = True,
 ) -> DataFrame:
     """Reads CSV files with a header line.
 
-    With a schema, every column is read as text, the missing-value tokens are
-    turned into NULL and only then is each column cast to its declared type;
-    without one, the types are inferred.
+    With a schema, columns are taken by position and read as text, the
+    missing-value tokens are turned into NULL and only then is each column
+    cast to its declared type. Without one, columns are named by the header
+    and their types inferred, or, with ``infer_types=False``, kept as text with
+    the missing-value tokens turned into NULL.
     """
     reader = spark.read.options(**_CSV_OPTIONS)
     if schema is None:
-        return reader.option("inferSchema", "true").csv(path)
+        if infer_types:
+            return reader.option("inferSchema", "true").csv(path)
+        df = reader.csv(path)
+        tokens = list(null_tokens)
+        return df.select(*[F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     df = reader.schema(text_schema).csv(path)
     tokens = list(null_tokens)

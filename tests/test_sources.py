@@ -208,3 +208,39 @@ def test_parse_registry_maps_by_first_header_label(spark):
     other = got[("b.csv", 8)]
     assert (other.school_id, other.name, other.level_7) == ("06001000101", "Escuela", "1")
     assert parse_registry(lines).where(F.col("level_6").isNotNull()).count() == 0
+
+
+def test_raw_files_build_the_same_model_inputs(spark):
+    from regiostat.plans import reports
+    from regiostat.plans.model import build_model
+    from regiostat.sources.raw_files import read_raw_files
+
+    base = fresh("raw")
+    employment = os.path.join(base, "employment")
+    os.makedirs(employment)
+    with open(os.path.join(employment, "part.csv"), "w") as handle:
+        handle.write("clae6,anio,in_departamentos,departamento,provincia_id,provincia,genero,Empleo,Establecimientos,empresas_exportadoras\n")
+        handle.write("11111,2022,2001,Centro,2,CAPITAL,Mujeres,30,1,2\n")
+        handle.write("11111,2022,2001,Centro,2,CAPITAL,Varones,NA,1,0\n")
+        handle.write("11111,2021,2002,Güemal,2,CAPITAL,Varones,5,1,0\n")
+    activity = os.path.join(base, "activity.csv")
+    with open(activity, "w") as handle:
+        handle.write('clae6,clae6_desc\n11111,"Cultivo, cereales"\n')
+    registry = os.path.join(base, "registry")
+    os.makedirs(registry)
+    with open(os.path.join(registry, "a.csv"), "w") as handle:
+        handle.write("\n".join(line for f, _, line in registry_rows() if f == "a.csv") + "\n")
+    census = os.path.join(base, "census")
+    os.makedirs(census)
+    write_workbook(
+        os.path.join(census, "c.xlsx"),
+        [(1, [("B1", "s", 0), ("C1", "s", 1)]), (2, [("B2", "n", "3"), ("C2", "n", "10"), ("D2", "n", "1"), ("E2", "n", "1")])],
+        ["AREA # 02001", "Centro"],
+    )
+    raw = read_raw_files(spark, employment, activity, registry, census)
+    model = build_model(spark, raw)
+    assert sorted(map(tuple, model.department.collect())) == [(2001, 2, "CENTRO"), (2002, 2, "GUEMAL"), (99999, 94, "ISLAS LEJANAS")]
+    assert [tuple(r) for r in reports.jobs_by_department(model).collect()] == [("CAPITAL", "CENTRO", 30), ("CAPITAL", "GUEMAL", None)]
+    assert [tuple(r) for r in model.population.collect()] == [(2001, 3, 10)]
+    located = {r.school_id: r.department_id for r in model.school_location.collect()}
+    assert located == {"02005000102": None, "02005000202": 22001}
