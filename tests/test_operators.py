@@ -163,3 +163,65 @@ def test_key_checks(spark):
     parent = spark.createDataFrame([(1,), (3,)], "k bigint")
     assert sorted(map(tuple, duplicate_keys(child, ["k"]).collect())) == [(1, 2)]
     assert sorted(map(tuple, orphan_keys(child, parent, "k").collect()), key=repr) == sorted([(2,), (None,)], key=repr)
+
+
+def test_filters(spark):
+    from regiostat.operators import (
+        drop_blank_rows,
+        filter_compare,
+        filter_contains,
+        filter_equals,
+        filter_non_blank,
+        filter_not_null,
+        filter_numeric_rows,
+        filter_range,
+        project_rename,
+        tag_constant,
+    )
+
+    df = spark.createDataFrame(
+        [(2022, " a", "Mujeres ", 5, "1"), (2021, " ", "Varones", None, "1.2"), (2022, None, None, 7, "x")],
+        "`año.x` bigint, `Nombre del sitio` string, g string, v bigint, n string",
+    )
+    renamed = project_rename(df, [("año.x", "year"), ("Nombre del sitio", "name"), ("g", "gender"), ("v", "v"), ("n", "n")])
+    assert renamed.columns == ["year", "name", "gender", "v", "n"]
+    assert tag_constant(renamed, "source", "x").select("source").distinct().collect()[0][0] == "x"
+    assert filter_equals(renamed, "year", 2022).count() == 2
+    assert [r.name for r in filter_non_blank(renamed, "name").collect()] == [" a"]
+    assert filter_not_null(renamed, ["name", "v"]).count() == 1
+    assert [r.gender for r in filter_contains(renamed, "gender", "Mujer").collect()] == ["Mujeres "]
+    assert filter_range(renamed, "v", 5, 6).count() == 1
+    assert filter_compare(renamed, F.col("v") > F.col("year") / 1000).count() == 2
+    assert [r.n for r in filter_numeric_rows(renamed, ["n"]).collect()] == ["1", "1.2"]
+    blanks = spark.createDataFrame([("", None), ("nan", "NaN"), ("a", None)], "a string, b string")
+    assert [r.a for r in drop_blank_rows(blanks, ["a", "b"]).collect()] == ["a"]
+
+
+def test_joins(spark):
+    from regiostat.functions import fold_name
+    from regiostat.operators import (
+        join_aggregates,
+        join_back,
+        join_chain,
+        join_composite,
+        join_inner,
+        join_left,
+        join_normalized,
+    )
+
+    facts = spark.createDataFrame([(1, 10), (1, 5), (2, 7), (9, 1)], "k bigint, v bigint")
+    spine = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k bigint, name string")
+    assert join_inner(facts, spine, "k").count() == 3
+    assert join_left(spine, facts, "k").count() == 4
+    totals = join_aggregates(spine, "k", [(facts, lambda f: f.groupBy("k").agg(F.sum("v").alias("v")))])
+    assert sorted(map(tuple, totals.collect())) == [(1, "a", 15), (2, "b", 7), (3, "c", None)]
+    names = spark.createDataFrame([("a", "x", 1), ("a", "x", 2)], "name string, p string, id bigint")
+    assert join_composite(spine.withColumn("p", F.lit("x")), names, ["name", "p"]).count() == 2
+    chained = join_chain(facts, [(spine, "k", "inner"), (names, "name", "left")])
+    assert chained.count() == 5
+    raw = spark.createDataFrame([("Güemes", "Río"), ("GÜEMES", "Río")], "department string, province string")
+    lookup = spark.createDataFrame([("GUEMES", "RIO", 7)], "department string, province string, id bigint")
+    matched = join_normalized(raw, lookup, [(fold_name("department"), "department"), (fold_name("province"), "province")])
+    assert sorted((r.department, r.id) for r in matched.collect()) == [("GÜEMES", None), ("Güemes", 7)]
+    source = spark.createDataFrame([(1, "s"), (1, "t")], "k bigint, extra string")
+    assert join_back(spine, source, "k", ["extra"]).count() == 2
