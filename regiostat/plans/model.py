@@ -36,7 +36,7 @@ from regiostat.sources.schemas import (
     SCHOOL_LOCATION,
     SCHOOL_RAW,
 )
-from regiostat.operators.joins import broadcast_if_small
+from regiostat.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
 from regiostat.session import materialize
 from regiostat.sources.tables import RawInputs
 
@@ -256,13 +256,24 @@ class BuiltModel:
         """The distinct place names of the facts, computed once and checkpointed."""
         return materialize(place_names(self.raw.employment_raw, self.config))
 
+    @cached_property
+    def place_name_rows(self) -> int:
+        """Rows of the written place-name table; they bound both catalogues derived from it."""
+        return self.place_names.count()
+
+    def _broadcast_within(self, df: DataFrame, rows_at_most: int) -> DataFrame:
+        return F.broadcast(df) if rows_at_most <= BROADCAST_MAX_ROWS else df
+
     @cached_property
     def province(self) -> DataFrame:
-        return broadcast_if_small(build_province(self.raw.employment_raw, self.place_names))
+        # A projection of the place names: at most as many rows.
+        return self._broadcast_within(build_province(self.raw.employment_raw, self.place_names), self.place_name_rows)
 
     @cached_property
     def department(self) -> DataFrame:
-        return broadcast_if_small(build_department(self.raw.employment_raw, self.config, self.place_names))
+        # A projection of the place names plus the added department.
+        built = build_department(self.raw.employment_raw, self.config, self.place_names)
+        return self._broadcast_within(built, self.place_name_rows + 1)
 
     @cached_property
     def activity(self) -> DataFrame:

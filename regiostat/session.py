@@ -8,27 +8,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written intermediate tables.
+    """The shared folder for written intermediate tables.
 
     It is ``spark.checkpoint.dir`` as the cluster configures it. Only a local
-    session without that setting gets a fresh folder of its own, since there
-    every task runs on the same machine; a cluster without the setting is an
-    error, because a machine-local folder would not survive losing an executor.
+    session without that setting gets a fresh folder of its own (one per
+    application), since there every task runs on the same machine; a cluster
+    without the setting is an error, because a machine-local folder would not
+    survive losing an executor.
     """
-    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    current = sc.getCheckpointDir()
     if configured:
-        if current is None:
-            sc.setCheckpointDir(configured)
         return configured
-    if current is not None:
-        return current
-    if sc.master.startswith("local"):
-        folder = tempfile.mkdtemp(prefix="regiostat-checkpoint-")
-        sc.setCheckpointDir(folder)
-        return folder
+    master = spark.conf.get("spark.master", "")
+    if master.startswith("local"):
+        key = spark.conf.get("spark.app.id", None) or str(id(spark))
+        if key not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="regiostat-tables-")
+        return _LOCAL_ROOTS[key]
     raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
 
 
