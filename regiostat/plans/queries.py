@@ -16,6 +16,7 @@ from regiostat.plans import checks, reports, suite
 from regiostat.plans.model import (
     Model,
     build_model,
+    build_school,
     build_school_level,
     build_school_location,
     flatten_census,
@@ -87,6 +88,11 @@ def registry_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse_registry(_raw(spark, root).registry_lines)
 
 
+def registry_school_build(spark: SparkSession, root: str) -> DataFrame:
+    """School identity and contact rows of the records parsed from the raw registry lines."""
+    return build_school(stage_schools(registry_parse(spark, root)))
+
+
 def registry_school_level(spark: SparkSession, root: str) -> DataFrame:
     """School and level pairs of the records parsed from the raw registry lines."""
     return build_school_level(stage_schools(registry_parse(spark, root)))
@@ -198,6 +204,11 @@ def school_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
     return checks.school_duplicate_ids(_raw(spark, root).school_raw)
 
 
+def registry_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """School ids listed more than once across the raw registry files, comparing the parsed records."""
+    return checks.school_duplicate_ids(stage_schools(registry_parse(spark, root)))
+
+
 def population_orphans(spark: SparkSession, root: str) -> DataFrame:
     return checks.population_orphans(_model(spark, root))
 

@@ -244,3 +244,16 @@ def test_raw_files_build_the_same_model_inputs(spark):
     assert [tuple(r) for r in model.population.collect()] == [(2001, 3, 10)]
     located = {r.school_id: r.department_id for r in model.school_location.collect()}
     assert located == {"02005000102": None, "02005000202": 22001}
+
+
+def test_repeated_registry_ids_are_counted_per_whole_record(spark):
+    from regiostat.plans.checks import school_duplicate_ids
+    from regiostat.plans.model import stage_schools
+
+    rows = registry_rows()
+    record = next(line for f, n, line in rows if f == "a.csv" and n == 8)
+    changed = record.replace(",Urbano,", ",Rural Disperso,")
+    extra = [("c.csv", i + 1, line) for i, line in enumerate(PREAMBLE + [HEADER, record, record, changed])]
+    lines = spark.createDataFrame(rows + extra, REGISTRY_LINES)
+    got = {r.school_id: (r.rows, r.distinct_rows) for r in school_duplicate_ids(stage_schools(parse_registry(lines))).collect()}
+    assert got == {"02005000102": (4, 2)}
