@@ -3,9 +3,14 @@
 A printed report holds one block per section: a header row naming the
 section, captions, data rows, totals and blank rows, and after the last block a
 summary that must be ignored. Row order carries the meaning, so the grid comes
-with its row numbers as data, and the flattening is one window per file: rows
-of different files never see each other, and a file is bounded by a sheet's
-row limit (1,048,576), which bounds every window partition.
+with its row numbers as data. Rows of different files never see each other.
+
+One file may be as large as all the others together, so a file is not one
+window partition. Its rows are cut into chunks of consecutive row numbers; a
+partial aggregate gives each chunk its last header and its first end marker,
+a window over that small per-chunk table carries the header into later chunks
+and finds the file's end, and the row-level window runs per chunk, which
+bounds every task by the chunk size however the rows are spread over files.
 """
 
 from __future__ import annotations
@@ -24,6 +29,9 @@ from regiostat.operators.filters import all_of
 
 GRID_CELLS = ("c0", "c1", "c2", "c3", "c4")
 
+# Consecutive rows of one file that one window partition holds at most.
+CHUNK_ROWS = 1 << 20
+
 
 def flatten_sections(
     grid: DataFrame,
@@ -31,6 +39,7 @@ def flatten_sections(
     sentinel: str = "RESUMEN",
     file_col: str = "file",
     order_col: str = "row_no",
+    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """Flattens report grids ``(file, row_no, c0..c4)`` into one row per data line.
 
@@ -48,12 +57,11 @@ def flatten_sections(
     Output: ``file, row_no, department_id, department, age, people, pct,
     cum_pct``. Rows before the first header carry NULL header values; a header
     with an unreadable code carries a NULL code rather than the previous one.
+    ``chunk_rows`` bounds the rows one window partition holds; the result does
+    not depend on it.
     """
-    cells = grid.select(
-        F.col(file_col).alias("file"),
-        F.col(order_col).alias("row_no"),
-        *[cell_text(c).alias(c) for c in GRID_CELLS],
-    )
+    if chunk_rows < 1:
+        raise ValueError("chunk_rows must be positive")
     c1 = F.col("c1")
     is_header = F.coalesce(c1.contains(marker), F.lit(False))
     is_end = ~is_header & F.coalesce(c1.contains(sentinel), F.lit(False))
@@ -61,19 +69,49 @@ def flatten_sections(
         is_header,
         F.struct(extract_code(c1, marker).alias("department_id"), F.col("c2").alias("department")),
     )
-    running = Window.partitionBy("file").orderBy("row_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    staged = cells.select(
+    data_row = all_of(F.coalesce(looks_numeric(c), F.lit(False)) for c in ("c1", "c2", "c3", "c4"))
+    cells = grid.select(
+        F.col(file_col).alias("file"),
+        F.col(order_col).cast("long").alias("row_no"),
+        *[cell_text(c).alias(c) for c in GRID_CELLS],
+    ).select(
         "*",
+        # Truncating division never decreases with row_no, so chunks keep row order.
+        F.expr(f"row_no div {int(chunk_rows)}").alias("_chunk"),
         is_header.alias("_is_header"),
-        F.count_if(is_end).over(running).alias("_stops"),
-        F.last(header, ignorenulls=True).over(running).alias("_header"),
+        header.alias("_header"),
     )
-    data_row = all_of(F.coalesce(looks_numeric(c), F.lit(False)) for c in ("c1", "c2", "c3", "c4"))
-    return staged.where((F.col("_stops") == 0) & ~F.col("_is_header") & data_row).select(
+
+    # One row for every chunk, with the last header in it and its first end
+    # marker (NULL where it has none); map-side partial aggregation keeps the
+    # shuffle to one row per chunk and task.
+    chunks = cells.groupBy("file", "_chunk").agg(
+        F.max(F.when(F.col("_is_header"), F.struct("row_no", "_header"))).alias("_last"),
+        F.min(F.when(is_end, F.col("row_no"))).alias("_first_end"),
+    )
+    earlier = Window.partitionBy("file").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(
+        "file",
+        "_chunk",
+        F.last("_last._header", ignorenulls=True).over(earlier).alias("_carried"),
+        F.min("_first_end").over(Window.partitionBy("file")).alias("_end"),
+    )
+
+    # Only headers and data rows matter below; rows from the end marker on go.
+    kept = cells.where(F.col("_is_header") | data_row).join(carried, ["file", "_chunk"], "left")
+    kept = kept.where(F.col("_end").isNull() | (F.col("row_no") < F.col("_end")))
+    in_chunk = (
+        Window.partitionBy("file", "_chunk")
+        .orderBy("row_no")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    latest = F.coalesce(F.last("_header", ignorenulls=True).over(in_chunk), F.col("_carried"))
+    staged = kept.select("*", latest.alias("_latest"))
+    return staged.where(~F.col("_is_header")).select(
         "file",
-        F.col("row_no").cast("long").alias("row_no"),
-        F.col("_header.department_id").alias("department_id"),
-        F.col("_header.department").alias("department"),
+        "row_no",
+        F.col("_latest.department_id").alias("department_id"),
+        F.col("_latest.department").alias("department"),
         parse_integer("c1").alias("age"),
         parse_integer("c2").alias("people"),
         parse_decimal_comma("c3").alias("pct"),

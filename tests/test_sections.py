@@ -59,6 +59,17 @@ def test_result_does_not_depend_on_partitioning(spark):
     assert one == many
 
 
+def test_result_does_not_depend_on_chunk_size(spark):
+    # Small chunks put headers, data rows and the end marker in different
+    # chunks, so the header and the end must be carried across chunk borders.
+    grid = spark.createDataFrame(GRID, CENSUS_GRID).repartition(3)
+    whole = sorted(map(tuple, flatten_sections(grid).collect()), key=repr)
+    assert len(whole) == 7
+    for chunk_rows in (1, 2, 3, 4, 7):
+        chunked = sorted(map(tuple, flatten_sections(grid, chunk_rows=chunk_rows).collect()), key=repr)
+        assert chunked == whole, chunk_rows
+
+
 def test_population_remaps_retired_codes(spark):
     grid = spark.createDataFrame(GRID, CENSUS_GRID)
     rows = {tuple(r) for r in build_population(grid).collect()}
