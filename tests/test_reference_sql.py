@@ -9,7 +9,8 @@ from regiostat.plans.reference import reference_names, reference_sql
 from tests.conftest import duck_over
 from tests.rows import norm_rows
 
-FOLDERS = ("sf0.001", "sf0.01")
+# "odd" is a small copy of the tables with NULLs, repeated rows and repeated keys.
+FOLDERS = ("sf0.001", "sf0.01", "odd")
 
 
 @pytest.fixture(scope="module", params=FOLDERS)
