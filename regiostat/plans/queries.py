@@ -3,8 +3,8 @@
 Each function opens the raw Parquet tables under ``root`` (see
 ``regiostat.sources.tables``), builds the model lazily with the default
 ``ModelConfig`` and returns the job's DataFrame. Nothing runs until the caller
-acts on the result, except for the two jobs that must write: ``model_build``
-writes the CSV export, and ``report_suite`` checkpoints the shared tables.
+acts on the result, except for the jobs that must write: ``model_build``
+and ``model_round_trip`` write the CSV export, and ``report_suite`` checkpoints the shared tables.
 """
 
 from __future__ import annotations
@@ -109,6 +109,11 @@ def model_build(spark: SparkSession, root: str) -> DataFrame:
     return suite.export_model(spark, _model(spark, root), fresh_folder(spark, "model"))
 
 
+def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the model as CSV, reads it back and counts per table the rows lost or gained."""
+    return suite.round_trip_model(spark, _model(spark, root), fresh_folder(spark, "model"))
+
+
 # Reports.
 
 

@@ -68,9 +68,7 @@ def export_model(spark: SparkSession, model: Model, directory: str) -> DataFrame
     """
     written = csv_sink(model.tables(), directory)
     counts = [
-        spark.read.options(header="true", quote='"', escape='"')
-        .schema(MODEL_SCHEMAS[name])
-        .csv(path)
+        _read_model_csv(spark, name, path)
         .groupBy()
         .count()
         .select(F.lit(name).alias("table"), F.col("count").cast("long").alias("rows"))
@@ -79,4 +77,72 @@ def export_model(spark: SparkSession, model: Model, directory: str) -> DataFrame
     return union_all(counts)
 
 
-__all__ = ["REPORTS", "ModelConfig", "export_model", "report_suite", "shared_model"]
+def _read_model_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
+    return spark.read.options(header="true", quote='"', escape='"').schema(MODEL_SCHEMAS[name]).csv(path)
+
+
+def _row_digests(df: DataFrame) -> DataFrame:
+    """Two independent 64-bit hashes of each row, counted per distinct row.
+
+    A row is hashed through its JSON text, which names every present field, so
+    NULLs in different columns never look alike. Empty text counts as NULL,
+    because the CSV reader gives NULL for both. 128 bits keep the chance that
+    two different rows share a digest negligible at any table size.
+    """
+    cells = [
+        F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+        if f.dataType.simpleString() == "string"
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    text = F.to_json(F.struct(*cells))
+    return df.select(F.xxhash64(text).alias("_h1"), F.xxhash64(F.lit("second digest"), text).alias("_h2")).groupBy(
+        "_h1", "_h2"
+    ).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def compare_tables(name: str, expected: DataFrame, got: DataFrame) -> DataFrame:
+    """One row ``(table, model_rows, read_rows, rows_lost, rows_gained)`` comparing two tables as multisets.
+
+    ``rows_lost`` counts rows of ``expected`` (with repeats) that ``got`` lacks,
+    ``rows_gained`` the reverse. Only per-row digests are shuffled, after
+    map-side counting, never the rows themselves.
+    """
+    both = (
+        _row_digests(expected)
+        .withColumnRenamed("_n", "_expected")
+        .join(_row_digests(got).withColumnRenamed("_n", "_got"), ["_h1", "_h2"], "full")
+        .select(F.coalesce("_expected", F.lit(0)).alias("e"), F.coalesce("_got", F.lit(0)).alias("g"))
+    )
+    return both.agg(
+        F.sum("e").alias("model_rows"),
+        F.sum("g").alias("read_rows"),
+        F.sum(F.greatest(F.col("e") - F.col("g"), F.lit(0))).alias("rows_lost"),
+        F.sum(F.greatest(F.col("g") - F.col("e"), F.lit(0))).alias("rows_gained"),
+    ).select(
+        F.lit(name).alias("table"),
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("model_rows", "read_rows", "rows_lost", "rows_gained")],
+    )
+
+
+def round_trip_model(spark: SparkSession, model: Model, directory: str) -> DataFrame:
+    """Writes the nine model tables as CSV under ``directory``, reads them back and compares them with the model.
+
+    One row per table: ``table, model_rows, read_rows, rows_lost,
+    rows_gained``. Both difference counts are 0 exactly when the export keeps
+    every row, counting repeats, with empty text read as NULL.
+    """
+    tables = {name: df.select(*MODEL_SCHEMAS[name].fieldNames()) for name, df in model.tables().items()}
+    written = csv_sink(tables, directory)
+    return union_all([compare_tables(name, tables[name], _read_model_csv(spark, name, path)) for name, path in written.items()])
+
+
+__all__ = [
+    "REPORTS",
+    "ModelConfig",
+    "compare_tables",
+    "export_model",
+    "report_suite",
+    "round_trip_model",
+    "shared_model",
+]
