@@ -1,5 +1,8 @@
 """Flattening of census report grids on hand-made grids."""
 
+import random
+import re
+
 from regiostat.operators.sections import flatten_sections
 from regiostat.plans.model import build_population
 from regiostat.sources.schemas import CENSUS_GRID
@@ -76,3 +79,75 @@ def test_population_remaps_retired_codes(spark):
     assert (86001, 2, None) in rows
     assert (101, 0, 10) in rows
     assert all(r[0] != 86999 for r in rows)
+
+
+def sequential_flatten(rows):
+    """The rules applied row by row, one file at a time: what every chunking must reproduce."""
+
+    def missing(v):
+        return v is None or v in ("", "nan", "NaN")
+
+    def numeric(v):
+        return not missing(v) and re.fullmatch(r"[0-9.,]*[0-9][0-9.,]*", v) is not None
+
+    def code(c1):
+        part = c1.split("#")[1].strip()
+        return int(part) if part.isdigit() else None
+
+    out = {}
+    for file in sorted({r[0] for r in rows}):
+        header = (None, None)
+        for _, row_no, *cells in sorted(r for r in rows if r[0] == file):
+            c1 = None if missing(cells[1]) else cells[1]
+            if c1 is not None and "#" in c1:
+                header = (code(c1), None if missing(cells[2]) else cells[2])
+            elif c1 is not None and "RESUMEN" in c1:
+                break
+            elif all(missing(c) for c in cells):
+                continue
+            elif all(numeric(c) for c in cells[1:]):
+                out[(file, row_no)] = header
+    return out
+
+
+def random_grid(rng, files=3, rows_per_file=40):
+    # Made-up report rows: headers with good and bad codes, captions, totals,
+    # blanks, end markers, and gaps in the row numbers.
+    kinds = ["data"] * 6 + ["header", "bad_header", "caption", "total", "blank"]
+    rows = []
+    for f in range(files):
+        row_no = rng.randrange(0, 3)
+        for _ in range(rows_per_file):
+            row_no += rng.choice((1, 1, 1, 2, 5))
+            kind = rng.choice(kinds) if rng.random() < 0.97 else "end"
+            if kind == "data":
+                cells = (None, str(rng.randrange(100)), f"{rng.randrange(1000)}", "1,5", "2.0")
+            elif kind == "header":
+                cells = (None, f"AREA # {rng.randrange(1, 99999):05d}", f"Name{rng.randrange(50)}", None, None)
+            elif kind == "bad_header":
+                cells = (None, "AREA # x", "Unreadable", None, None)
+            elif kind == "caption":
+                cells = (None, "Edad", "Casos", "%", "Acumulado %")
+            elif kind == "total":
+                cells = (None, "Total", "10", "100", "100")
+            elif kind == "blank":
+                cells = ("nan", "", "NaN", None, "")
+            else:
+                cells = (None, "RESUMEN", None, None, None)
+            rows.append((f"f{f}.xlsx", row_no, *cells))
+    rng.shuffle(rows)
+    return rows
+
+
+def test_random_grids_match_the_sequential_rules(spark):
+    rng = random.Random(20240611)
+    for _ in range(3):
+        rows = random_grid(rng)
+        expected = sequential_flatten(rows)
+        grid = spark.createDataFrame(rows, CENSUS_GRID).repartition(4)
+        for chunk_rows in (rng.randrange(1, 8), rng.randrange(8, 64)):
+            got = {
+                (r.file, r.row_no): (r.department_id, r.department)
+                for r in flatten_sections(grid, chunk_rows=chunk_rows).collect()
+            }
+            assert got == expected, chunk_rows
