@@ -98,6 +98,10 @@ class ModelConfig:
     levels, bands: the level table and the report bands over it.
     accent_source, accent_target: the character map of name folding.
     registry_preamble: lines before the registry header in each file.
+    header_marker, end_marker: census cells that start a block and end a report.
+    census_total_label, census_open_age_suffix: the census block's total line
+    (``c1`` equal to the label) and its open-ended age line (``c1`` ending
+    with the suffix, as in "100 y más").
     """
 
     year: int = 2022
@@ -112,4 +116,6 @@ class ModelConfig:
     registry_preamble: int = 6
     header_marker: str = "#"
     end_marker: str = "RESUMEN"
+    census_total_label: str = "Total"
+    census_open_age_suffix: str = "y más"
     female_marker: str = "Mujer"

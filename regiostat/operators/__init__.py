@@ -48,7 +48,7 @@ from regiostat.operators.joins import (
 from regiostat.operators.keys import duplicate_keys, orphan_keys
 from regiostat.operators.ordering import bottom_k, sort_rows, top_k
 from regiostat.operators.reshape import union_all, union_distinct, unpivot_flags, unpivot_pairs
-from regiostat.operators.sections import flatten_sections
+from regiostat.operators.sections import data_line, flatten_sections, section_rows
 from regiostat.operators.windows import argmax_with_ties, carry_forward, rank_groups, take_until
 
 __all__ = [
@@ -71,7 +71,9 @@ __all__ = [
     "filter_not_null",
     "filter_numeric_rows",
     "filter_range",
+    "data_line",
     "flatten_sections",
+    "section_rows",
     "global_mean",
     "group_count",
     "group_count_distinct",

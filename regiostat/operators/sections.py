@@ -15,7 +15,7 @@ bounds every task by the chunk size however the rows are spread over files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.functions.text import (
@@ -33,7 +33,12 @@ GRID_CELLS = ("c0", "c1", "c2", "c3", "c4")
 CHUNK_ROWS = 1 << 20
 
 
-def flatten_sections(
+def data_line(c1: str = "c1", c2: str = "c2", c3: str = "c3", c4: str = "c4") -> Column:
+    """True for a data line: the age, people, percentage and cumulative cells all look numeric."""
+    return all_of(F.coalesce(looks_numeric(c), F.lit(False)) for c in (c1, c2, c3, c4))
+
+
+def section_rows(
     grid: DataFrame,
     marker: str = "#",
     sentinel: str = "RESUMEN",
@@ -41,24 +46,18 @@ def flatten_sections(
     order_col: str = "row_no",
     chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
-    """Flattens report grids ``(file, row_no, c0..c4)`` into one row per data line.
+    """Every row of report grids ``(file, row_no, c0..c4)`` under the section header above it.
 
-    Each row takes the first rule that fits it:
-
-    1. ``c1`` contains ``marker``: a section header; its code is the integer
-       between the first marker and any second one, its name is ``c2``.
-    2. ``c1`` contains ``sentinel``: the end; this row and all later rows of the
-       file are dropped.
-    3. ``c0`` to ``c4`` are all missing (NULL, empty, ``nan``): skipped.
-    4. ``c1`` to ``c4`` all look numeric: a data row (age, people, percentage,
-       cumulative percentage) under the latest header.
-    5. Anything else (captions, totals) is skipped.
+    A row whose ``c1`` contains ``marker`` is a header: its code is the integer
+    between the first marker and any second one, its name is ``c2``. The first
+    other row whose ``c1`` contains ``sentinel`` ends its file: it and all later
+    rows are dropped. Headers themselves are not returned.
 
-    Output: ``file, row_no, department_id, department, age, people, pct,
-    cum_pct``. Rows before the first header carry NULL header values; a header
-    with an unreadable code carries a NULL code rather than the previous one.
-    ``chunk_rows`` bounds the rows one window partition holds; the result does
-    not depend on it.
+    Output: ``file, row_no, header_row_no, department_id, department, c0..c4``
+    with missing cells (NULL, empty, ``nan``) as NULL. Rows before the first
+    header carry NULL header values; a header with an unreadable code carries a
+    NULL code rather than the previous one. ``chunk_rows`` bounds the rows one
+    window partition holds; the result does not depend on it.
     """
     if chunk_rows < 1:
         raise ValueError("chunk_rows must be positive")
@@ -67,9 +66,12 @@ def flatten_sections(
     is_end = ~is_header & F.coalesce(c1.contains(sentinel), F.lit(False))
     header = F.when(
         is_header,
-        F.struct(extract_code(c1, marker).alias("department_id"), F.col("c2").alias("department")),
+        F.struct(
+            F.col("row_no").alias("header_row_no"),
+            extract_code(c1, marker).alias("department_id"),
+            F.col("c2").alias("department"),
+        ),
     )
-    data_row = all_of(F.coalesce(looks_numeric(c), F.lit(False)) for c in ("c1", "c2", "c3", "c4"))
     cells = grid.select(
         F.col(file_col).alias("file"),
         F.col(order_col).cast("long").alias("row_no"),
@@ -97,8 +99,8 @@ def flatten_sections(
         F.min("_first_end").over(Window.partitionBy("file")).alias("_end"),
     )
 
-    # Only headers and data rows matter below; rows from the end marker on go.
-    kept = cells.where(F.col("_is_header") | data_row).join(carried, ["file", "_chunk"], "left")
+    # Rows from the end marker on go before the row window runs.
+    kept = cells.join(carried, ["file", "_chunk"], "left")
     kept = kept.where(F.col("_end").isNull() | (F.col("row_no") < F.col("_end")))
     in_chunk = (
         Window.partitionBy("file", "_chunk")
@@ -110,8 +112,46 @@ def flatten_sections(
     return staged.where(~F.col("_is_header")).select(
         "file",
         "row_no",
+        F.col("_latest.header_row_no").alias("header_row_no"),
         F.col("_latest.department_id").alias("department_id"),
         F.col("_latest.department").alias("department"),
+        *GRID_CELLS,
+    )
+
+
+def flatten_sections(
+    grid: DataFrame,
+    marker: str = "#",
+    sentinel: str = "RESUMEN",
+    file_col: str = "file",
+    order_col: str = "row_no",
+    chunk_rows: int = CHUNK_ROWS,
+) -> DataFrame:
+    """Flattens report grids ``(file, row_no, c0..c4)`` into one row per data line.
+
+    Each row takes the first rule that fits it:
+
+    1. ``c1`` contains ``marker``: a section header; its code is the integer
+       between the first marker and any second one, its name is ``c2``.
+    2. ``c1`` contains ``sentinel``: the end; this row and all later rows of the
+       file are dropped.
+    3. ``c0`` to ``c4`` are all missing (NULL, empty, ``nan``): skipped.
+    4. ``c1`` to ``c4`` all look numeric: a data row (age, people, percentage,
+       cumulative percentage) under the latest header.
+    5. Anything else (captions, totals) is skipped.
+
+    Output: ``file, row_no, department_id, department, age, people, pct,
+    cum_pct``. Rows before the first header carry NULL header values; a header
+    with an unreadable code carries a NULL code rather than the previous one.
+    ``chunk_rows`` bounds the rows one window partition holds; the result does
+    not depend on it.
+    """
+    rows = section_rows(grid, marker, sentinel, file_col, order_col, chunk_rows)
+    return rows.where(data_line()).select(
+        "file",
+        "row_no",
+        "department_id",
+        "department",
         parse_integer("c1").alias("age"),
         parse_integer("c2").alias("people"),
         parse_decimal_comma("c3").alias("pct"),

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from regiostat.config import ModelConfig
 from regiostat.operators.keys import duplicate_keys, orphan_keys
+from regiostat.operators.sections import data_line, section_rows
+from regiostat.functions.text import parse_integer
 from regiostat.plans.model import Model, resolve_school_departments, school_name_entries
 
 
@@ -45,6 +47,34 @@ def employment_duplicate_keys(employment: DataFrame) -> DataFrame:
     return duplicate_keys(employment, ["department_id", "activity_code", "gender"])
 
 
+def census_block_totals(census_grid: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """Per census block, what its lines add up to beside the total it prints.
+
+    A block is a file's rows under one header (``header_row_no``; NULL for rows
+    before the first header). Columns: ``file, header_row_no, department_id,
+    department``, then ``age_lines`` (data lines), ``age_people`` (their summed
+    people), ``unparsed_people`` (data lines whose people is not digits only,
+    such as ``1.234``, and so counts as NULL in the population table),
+    ``open_age_people`` (the open-ended age line, which is not a data line and
+    so is not in the population table) and ``printed_total`` (the block's total
+    line). A block without such a line has NULL there. One partial aggregate per
+    block over the rows the flattening sees, so no block is gathered whole.
+    """
+    rows = section_rows(census_grid, marker=config.header_marker, sentinel=config.end_marker)
+    is_data = data_line()
+    people = parse_integer("c2")
+    c1 = F.col("c1")
+    is_total = F.coalesce(c1 == config.census_total_label, F.lit(False))
+    is_open = ~is_data & F.coalesce(c1.endswith(config.census_open_age_suffix), F.lit(False))
+    return rows.groupBy("file", "header_row_no", "department_id", "department").agg(
+        F.count_if(is_data).cast("long").alias("age_lines"),
+        F.sum(F.when(is_data, people)).alias("age_people"),
+        F.count_if(is_data & people.isNull()).cast("long").alias("unparsed_people"),
+        F.sum(F.when(is_open, people)).alias("open_age_people"),
+        F.sum(F.when(is_total, people)).alias("printed_total"),
+    )
+
+
 def population_duplicate_keys(model: Model) -> DataFrame:
     """(department, age) pairs with more than one population row, with their summed people."""
     return (

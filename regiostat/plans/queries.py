@@ -201,6 +201,11 @@ def employment_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return checks.employment_duplicate_keys(_model(spark, root).employment)
 
 
+def census_block_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per census block: its age lines, their people, unparsed counts, the open-ended line and the printed total."""
+    return checks.census_block_totals(_raw(spark, root).census_grid)
+
+
 def population_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return checks.population_duplicate_keys(_model(spark, root))
 

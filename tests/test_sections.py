@@ -4,6 +4,7 @@ import random
 import re
 
 from regiostat.operators.sections import flatten_sections
+from regiostat.plans.checks import census_block_totals
 from regiostat.plans.model import build_population
 from regiostat.sources.schemas import CENSUS_GRID
 
@@ -113,7 +114,7 @@ def sequential_flatten(rows):
 def random_grid(rng, files=3, rows_per_file=40):
     # Made-up report rows: headers with good and bad codes, captions, totals,
     # blanks, end markers, and gaps in the row numbers.
-    kinds = ["data"] * 6 + ["header", "bad_header", "caption", "total", "blank"]
+    kinds = ["data"] * 6 + ["header", "bad_header", "caption", "total", "open", "blank"]
     rows = []
     for f in range(files):
         row_no = rng.randrange(0, 3)
@@ -121,7 +122,10 @@ def random_grid(rng, files=3, rows_per_file=40):
             row_no += rng.choice((1, 1, 1, 2, 5))
             kind = rng.choice(kinds) if rng.random() < 0.97 else "end"
             if kind == "data":
-                cells = (None, str(rng.randrange(100)), f"{rng.randrange(1000)}", "1,5", "2.0")
+                people = f"{rng.randrange(1000)}" if rng.random() < 0.9 else "1.234"
+                cells = (None, str(rng.randrange(100)), people, "1,5", "2.0")
+            elif kind == "open":
+                cells = (None, "100 y más", str(rng.randrange(50)), "0,00", "100,00")
             elif kind == "header":
                 cells = (None, f"AREA # {rng.randrange(1, 99999):05d}", f"Name{rng.randrange(50)}", None, None)
             elif kind == "bad_header":
@@ -151,3 +155,69 @@ def test_random_grids_match_the_sequential_rules(spark):
                 for r in flatten_sections(grid, chunk_rows=chunk_rows).collect()
             }
             assert got == expected, chunk_rows
+
+
+def sequential_block_totals(rows):
+    """Per block, the figures of the census total check, computed line by line."""
+
+    def missing(v):
+        return v is None or v in ("", "nan", "NaN")
+
+    def numeric(v):
+        return not missing(v) and re.fullmatch(r"[0-9.,]*[0-9][0-9.,]*", v) is not None
+
+    def add(total, n):
+        return total if n is None else (total or 0) + n
+
+    out = {}
+    for file in sorted({r[0] for r in rows}):
+        block = (None, None, None)
+        for _, row_no, *raw in sorted(r for r in rows if r[0] == file):
+            cells = [None if missing(v) else v for v in raw]
+            c1 = cells[1]
+            if c1 is not None and "#" in c1:
+                part = c1.split("#")[1].strip()
+                block = (row_no, int(part) if part.isdigit() else None, cells[2])
+                continue
+            if c1 is not None and "RESUMEN" in c1:
+                break
+            acc = out.setdefault((file, *block), [0, None, 0, None, None])
+            data = all(numeric(v) for v in cells[1:])
+            people = int(cells[2]) if cells[2] is not None and cells[2].isdigit() else None
+            if data:
+                acc[0] += 1
+                acc[1] = add(acc[1], people)
+                acc[2] += people is None
+            elif c1 is not None and c1.endswith("y más"):
+                acc[3] = add(acc[3], people)
+            if c1 == "Total":
+                acc[4] = add(acc[4], people)
+    return {k: tuple(v) for k, v in out.items()}
+
+
+def test_block_totals_match_the_sequential_rules(spark):
+    rng = random.Random(7)
+    for _ in range(2):
+        rows = random_grid(rng)
+        grid = spark.createDataFrame(rows, CENSUS_GRID).repartition(4)
+        got = {
+            (r.file, r.header_row_no, r.department_id, r.department): (
+                r.age_lines,
+                r.age_people,
+                r.unparsed_people,
+                r.open_age_people,
+                r.printed_total,
+            )
+            for r in census_block_totals(grid).collect()
+        }
+        expected = sequential_block_totals(rows)
+        assert any(v[2] for v in expected.values()) and any(v[3] is not None for v in expected.values())
+        assert got == expected
+
+
+def test_block_totals_on_the_hand_made_grid(spark):
+    grid = spark.createDataFrame(GRID, CENSUS_GRID)
+    got = {(r.file, r.header_row_no): tuple(r)[4:] for r in census_block_totals(grid).collect()}
+    assert got[("a.xlsx", 2)] == (2, 40, 0, None, 40)
+    assert got[("b.xlsx", None)] == (1, 9, 0, None, None)
+    assert got[("b.xlsx", 5)] == (1, None, 1, None, None)
