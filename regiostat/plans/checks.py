@@ -1,10 +1,12 @@
-"""Key checks of the model.
+"""Key and content checks of the model.
 
 The inputs declare keys they do not enforce: ids repeat, names collide and
 foreign keys point nowhere. These checks list the offending keys so that the
 corrections in ``ModelConfig`` can be extended. Each one is an aggregate (with
 partial aggregation) or an anti-join against a catalogue-sized table; where the
 checked table is big, it is reduced to the key's grain before the anti-join.
+The census check sets each census block's parsed lines beside the total the
+block prints, so misparsed blocks and dropped lines show.
 """
 
 from __future__ import annotations
@@ -13,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.config import ModelConfig
+from regiostat.functions.text import parse_integer
 from regiostat.operators.keys import duplicate_keys, orphan_keys
 from regiostat.operators.sections import data_line, section_rows
-from regiostat.functions.text import parse_integer
 from regiostat.plans.model import Model, resolve_school_departments, school_name_entries
 
 
