@@ -3,7 +3,7 @@
 import random
 import re
 
-from regiostat.operators.sections import flatten_sections
+from regiostat.operators.sections import flatten_sections, section_rows
 from regiostat.plans.checks import census_block_totals
 from regiostat.plans.model import build_population
 from regiostat.sources.schemas import CENSUS_GRID
@@ -221,3 +221,13 @@ def test_block_totals_on_the_hand_made_grid(spark):
     assert got[("a.xlsx", 2)] == (2, 40, 0, None, 40)
     assert got[("b.xlsx", None)] == (1, 9, 0, None, None)
     assert got[("b.xlsx", 5)] == (1, None, 1, None, None)
+
+
+def test_section_rows_do_not_depend_on_chunk_size(spark):
+    rng = random.Random(99)
+    rows = random_grid(rng, files=2, rows_per_file=30)
+    grid = spark.createDataFrame(rows, CENSUS_GRID).repartition(3)
+    whole = sorted(map(tuple, section_rows(grid).collect()), key=repr)
+    assert any(r[2] is not None for r in whole)
+    for chunk_rows in (1, 3, 5):
+        assert sorted(map(tuple, section_rows(grid, chunk_rows=chunk_rows).collect()), key=repr) == whole, chunk_rows
