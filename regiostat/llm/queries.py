@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regiostat.llm.mixing import mix, on_source, share_targets, word_count
 from regiostat.llm.packing import pack_documents
 from regiostat.llm.repetition import repetition
 from regiostat.llm.token_counts import count_tokens
 from regiostat.llm.token_store import read_tokens, write_tokens
-from regiostat.session import fresh_folder
+from regiostat.session import fresh_folder, materialize
 
 MAX_CONTEXT_TOKENS = 4096
+#: Words that a mix takes, as a share of all there are.
+MIX_SHARE = 1.5
+SOURCE_WEIGHTS = (3, 1, 2)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -25,6 +29,27 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def source_targets(sized: DataFrame, share: float = MIX_SHARE) -> DataFrame:
+    """A target for each source of documents with ``source`` and ``size``.
+
+    In order of name, a missing name last, sources weigh 3, 1, 2 and so on again.
+    """
+    totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weighted = totals.withColumn("weight", F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place - 1) % len(SOURCE_WEIGHTS) + 1))
+    return materialize(share_targets(weighted, share), "targets")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, repeats counted."""
+    docs = table(spark, root, "documents")
+    sized = materialize(docs.select("doc_id", "source", word_count(docs["text"]).alias("size")), "sizes")
+    targets = source_targets(sized)
+    mixed = mix(sized, targets, size=sized["size"], source=sized["source"], key=sized["doc_id"])
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return on_source(mixed, targets, "inner").select("row.doc_id", "size", "source_size", "target", taken)
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats itself, and whether the repetition rules keep it."""
     docs = table(spark, root, "documents").select("doc_id", repetition(F.col("text")).alias("found"))
