@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from regiostat.llm.mixing import mix, on_source, share_targets, word_count
 from regiostat.llm.packing import pack_documents
+from regiostat.llm.quality_model import QualityModel, document_statistics, fit_quality, score_quality
 from regiostat.llm.repetition import repetition
 from regiostat.llm.token_counts import count_tokens
 from regiostat.llm.token_store import read_tokens, write_tokens
 from regiostat.session import fresh_folder, materialize
 
 MAX_CONTEXT_TOKENS = 4096
+#: The lowest quality score of a document that is kept.
+MIN_QUALITY = 0.3
 #: Words that a mix takes, as a share of all there are.
 MIX_SHARE = 1.5
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -50,6 +53,26 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     return on_source(mixed, targets, "inner").select("row.doc_id", "size", "source_size", "target", taken)
 
 
+def quality_model(statistics: DataFrame, labels: DataFrame) -> QualityModel | None:
+    """The classifier of ``labels.quality``, fitted without the documents that are held out."""
+    known = labels.where(~held_out(labels["doc_id"])).groupBy("doc_id").agg(F.max("quality").alias("label"))
+    return fit_quality(statistics.join(known, "doc_id").withColumn("key", F.col("doc_id")))
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept for testing: a fifth of all, by the checksum of its id."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """A quality score for every document, learned from the labelled ones that are not held out."""
+    docs = table(spark, root, "documents")
+    statistics = materialize(docs.select("doc_id", document_statistics(docs["text"]).alias("statistics")), "statistics")
+    model = quality_model(statistics, table(spark, root, "labels"))
+    scored = statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score_quality(F.col("statistics"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document repeats itself, and whether the repetition rules keep it."""
     docs = table(spark, root, "documents").select("doc_id", repetition(F.col("text")).alias("found"))
