@@ -12,12 +12,13 @@ from pathlib import Path
 import pyarrow as pa
 import regex
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 SPACE_IN_RUN = re.compile(r"\s ")
 WORD_BREAK = re.compile(r"(?<=\S)(?= )")
 #: How byte-level tokenizers of this family cut a text before they merge bytes.
 BYTE_LEVEL_PARTS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 1_000_000
 
 
 def byte_letters() -> dict[int, str]:
@@ -30,14 +31,40 @@ def byte_letters() -> dict[int, str]:
 BYTE_LETTERS = byte_letters()
 
 
+class MergedWords(dict):
+    """The ids of each word with a space before it, found when first asked for."""
+
+    def __init__(self, model: Model) -> None:
+        self.tokenize = model.tokenize
+
+    def __missing__(self, word: str) -> bytes:
+        found = self[word] = self.merge(" " + word)
+        return found
+
+    def merge(self, text: str) -> bytes:
+        """The ids of a text of any kind."""
+        if text[1:].isalpha():
+            return self._merge_part(text)
+        parts = BYTE_LEVEL_PARTS.findall(text)
+        # a word before a comma or the like is often known already
+        return b"".join([self[part[1:]] if part[0] == " " and part[1:].isalpha() else self._merge_part(part) for part in parts])
+
+    def _merge_part(self, part: str) -> bytes:
+        if part.isascii() and part.isprintable():
+            letters = part.replace(" ", BYTE_LETTERS[32])
+        else:
+            letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return array("I", [token.id for token in self.tokenize(letters)]).tobytes()
+
+
 class TextEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
 
     A byte-level tokenizer without a normalizer never joins a visible character
     with a space after it, so a text may be cut before each such space and the
-    ids of the parts put together. Words repeat a lot: a dictionary of at most
-    about ``MAX_CACHED_WORDS`` of them replaces most of the work. Texts go
-    through any other kind of tokenizer whole.
+    ids of the parts put together. Words repeat a lot: a dictionary of about
+    ``MAX_CACHED_WORDS`` of them replaces most of the work. Texts go through any
+    other kind of tokenizer whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -46,9 +73,8 @@ class TextEncoder:
         self.tokenizer.no_padding()
         settings = json.loads(Path(path).read_text(encoding="utf-8"))
         self.by_word = _splits_before_spaces(settings)
-        self.model = self.tokenizer.model
         self.special = [x["content"] for x in settings.get("added_tokens") or []]
-        self._ids: dict[str, bytes] = {}
+        self.words = MergedWords(self.tokenizer.model)
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text, without special tokens around them; a null text has none."""
@@ -63,34 +89,13 @@ class TextEncoder:
 
     def _encode_words(self, text: str) -> bytes:
         if SPACE_IN_RUN.search(text):
-            words = WORD_BREAK.split(text)
+            first, *others = WORD_BREAK.split(text)
+            others = [part[1:] for part in others]
         else:
-            words = text.replace(" ", "\0 ").split("\0") if "\0" not in text else WORD_BREAK.split(text)
-        known = self._ids
-        try:
-            return b"".join([known[word] for word in words])
-        except KeyError:
-            new = set(words).difference(known)
-        if len(known) + len(new) > MAX_CACHED_WORDS:
-            known.clear()
-            new = set(words)
-        for word in new:
-            if word[1:].isalpha():
-                known[word] = self._merge(word)
-                continue
-            parts = BYTE_LEVEL_PARTS.findall(word)
-            for part in parts:
-                if part not in known:
-                    known[part] = self._merge(part)
-            known[word] = b"".join([known[part] for part in parts])
-        return b"".join([known[word] for word in words])
-
-    def _merge(self, part: str) -> bytes:
-        if part.isascii() and part.isprintable():
-            letters = part.replace(" ", BYTE_LETTERS[32])
-        else:
-            letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
-        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+            first, *others = text.split(" ")
+        if len(self.words) > MAX_CACHED_WORDS:
+            self.words.clear()
+        return self.words.merge(first) + b"".join([self.words[word] for word in others])
 
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()

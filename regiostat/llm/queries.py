@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regiostat.llm.jaccard import similar_groups
 from regiostat.llm.mixing import mix, on_source, share_targets, word_count
 from regiostat.llm.packing import pack_documents
 from regiostat.llm.quality_model import QualityModel, document_statistics, fit_quality, score_quality
@@ -102,3 +103,8 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
         count_tokens(text, tokenizer_file("piece_bpe_32k.model")).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > MAX_CONTEXT_TOKENS)
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar_groups(table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
