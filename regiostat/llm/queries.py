@@ -14,6 +14,7 @@ from regiostat.llm.quality_model import QualityModel, document_statistics, fit_q
 from regiostat.llm.repetition import repetition
 from regiostat.llm.token_counts import count_tokens
 from regiostat.llm.token_store import read_tokens, write_tokens
+from regiostat.llm.url_filter import judge_urls
 from regiostat.session import fresh_folder, materialize
 
 MAX_CONTEXT_TOKENS = 4096
@@ -21,6 +22,8 @@ MAX_CONTEXT_TOKENS = 4096
 MIN_QUALITY = 0.3
 #: Words that a mix takes, as a share of all there are.
 MIX_SHARE = 1.5
+BLOCKED_URLS = ("net/", "example.com/de/")
+ALLOWED_URLS = ("example.net/en/", "org/fr/")
 SOURCE_WEIGHTS = (3, 1, 2)
 
 
@@ -108,3 +111,9 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return similar_groups(table(spark, root, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the listed rules or else by the language model."""
+    judged = judge_urls(table(spark, root, "pages").select("page_id", "url"), BLOCKED_URLS, ALLOWED_URLS)
+    return judged.select("row.page_id", "host", "path", "rule", "verdict", "score")
