@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiostat.operators.joins import broadcast_if_small
 from regiostat.session import materialize
 
+#: Members of a block that one task compares with each other.
+MAX_BLOCK = 1000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest reachable node of every node that has a smaller one.
@@ -35,3 +40,41 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _digest(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def name_groups(rows: DataFrame, links: DataFrame, node: str, id_column: str) -> DataFrame:
+    """Adds ``component_id`` to rows: the smallest id of all rows whose nodes are linked.
+
+    ``links`` has pairs of nodes ``a`` and ``b``. Rows of one node belong
+    together; rows with a null node are alone.
+    """
+    groups = connected_components(links).withColumnRenamed("node", "member")
+    placed = rows.join(broadcast_if_small(groups), F.col(node) == F.col("member"), "left")
+    placed = materialize(placed.withColumn("group", F.coalesce("component", node)).drop("member", "component"), "groups")
+    named = placed.where("group IS NOT NULL").groupBy("group").agg(F.min(id_column).alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n")
+    joined = placed.join(broadcast_if_small(materialize(named, "groups")), "group", "left")
+    return joined.withColumn("component_id", F.coalesce("component_id", id_column)).drop("group")
+
+
+def meeting_parts(members: DataFrame, member: str) -> DataFrame:
+    """Deals the members of each ``block`` into parts of about ``MAX_BLOCK``, of which every two meet.
+
+    Adds ``part`` and the pair of parts ``first`` and ``second`` that a row is
+    for. A block that fits into one part has one row per member.
+    """
+    sizes = materialize(members.groupBy("block").agg(F.ceil(F.count("*") / MAX_BLOCK).cast("int").alias("parts")), "blocks")
+    dealt = members.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64(member), F.col("parts")).cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return dealt.withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")}).drop("parts", "other")
+
+
+def connected(links: np.ndarray) -> np.ndarray:
+    """For each row of a square of links, the first row that it is connected to."""
+    links = links | np.eye(len(links), dtype=bool)
+    lowest = np.arange(len(links))
+    while True:
+        now = np.where(links, lowest, len(links)).min(1, initial=len(links))
+        now = now[now]
+        if (now == lowest).all():
+            return lowest
+        lowest = now

@@ -16,14 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiostat.llm.components import connected_components
+from regiostat.llm.components import connected, meeting_parts, name_groups
 from regiostat.llm.words import TextBytes, mixed, rolling, slices
 from regiostat.operators.joins import broadcast_if_small
 from regiostat.session import materialize
 
-#: Sets that one task compares with each other; larger blocks are compared part by part.
-MAX_BLOCK = 1000
-
 
 @dataclass(frozen=True)
 class Similarity:
@@ -106,14 +103,7 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), id_column:
     sets = materialize(rows.select("doc_id", _shingled(F.col("text"), rule, whole=False).alias("found")).select("doc_id", "found.*"), "shingles")
     blocks = _blocks(sets, rule)
     links = _compared(_members(rows, sets, blocks, rule), rule)
-    groups = connected_components(links)
-
-    names = sets.select("doc_id", "n_shingles", "set_id")
-    placed = names.join(broadcast_if_small(groups), F.col("set_id") == F.col("node"), "left")
-    placed = materialize(placed.select("doc_id", "n_shingles", "set_id", F.coalesce("component", "set_id").alias("group")), "groups")
-    several = placed.where("group IS NOT NULL").groupBy("group").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    named = placed.join(broadcast_if_small(materialize(several, "groups")), "group", "left")
-    return named.select("doc_id", "n_shingles", "set_id", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return name_groups(sets.select("doc_id", "n_shingles", "set_id"), links, "set_id", "doc_id")
 
 
 def _blocks(sets: DataFrame, rule: Similarity) -> DataFrame:
@@ -135,13 +125,8 @@ def _blocks(sets: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _members(rows: DataFrame, sets: DataFrame, blocks: DataFrame, rule: Similarity) -> DataFrame:
-    """The whole sets of each block. Blocks above ``MAX_BLOCK`` fall into parts, and every two parts meet."""
-    sizes = blocks.groupBy("block").agg(F.ceil(F.count("*") / MAX_BLOCK).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
-    split = blocks.join(materialize(sizes, "blocks"), "block").withColumn("part", part)
-    split = split.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    split = split.select("block", F.least("part", "other").alias("first"), F.greatest("part", "other").alias("second"), "set_id")
-
+    """The whole sets of each block, for every two parts that meet."""
+    split = meeting_parts(blocks, "set_id").drop("part")
     one = sets.join(blocks.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("own_id"))
     texts = rows.join(broadcast_if_small(materialize(one, "blocks")), F.col("doc_id").eqNullSafe(F.col("own_id")))
     whole = texts.select("set_id", _shingled(F.col("text"), rule, whole=True).alias("found"))
@@ -181,15 +166,3 @@ def similar(values: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
         shared += held @ held.T
     union = sizes[:, None] + sizes[None, :] - shared
     return 100 * shared.astype(np.float64) >= percent * union
-
-
-def connected(links: np.ndarray) -> np.ndarray:
-    """For each row of a square of links, the first row that it is connected to."""
-    links = links | np.eye(len(links), dtype=bool)
-    lowest = np.arange(len(links))
-    while True:
-        now = np.where(links, lowest, len(links)).min(1, initial=len(links))
-        now = now[now]
-        if (now == lowest).all():
-            return lowest
-        lowest = now

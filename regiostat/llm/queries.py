@@ -15,6 +15,7 @@ from regiostat.llm.repetition import repetition
 from regiostat.llm.token_counts import count_tokens
 from regiostat.llm.token_store import read_tokens, write_tokens
 from regiostat.llm.url_filter import judge_urls
+from regiostat.llm.vectors import link_vectors
 from regiostat.session import fresh_folder, materialize
 
 MAX_CONTEXT_TOKENS = 4096
@@ -117,3 +118,9 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's URL is allowed, by the listed rules or else by the language model."""
     judged = judge_urls(table(spark, root, "pages").select("page_id", "url"), BLOCKED_URLS, ALLOWED_URLS)
     return judged.select("row.page_id", "host", "path", "rule", "verdict", "score")
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links between near-duplicate embeddings, and the one of each group that is kept."""
+    linked = link_vectors(table(spark, root, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
