@@ -106,6 +106,26 @@ def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), id_column:
     return name_groups(sets.select("doc_id", "n_shingles", "set_id"), links, "set_id", "doc_id")
 
 
+def drop_similar(docs: DataFrame, rule: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row of each group of similar documents, with the columns it came with: that of the smallest id.
+
+    Rows that share an id count as documents of their own, told apart by their
+    text. Of rows that share both, one stays. Documents without words stay,
+    save for such repeats.
+    """
+    key = F.struct(docs[id_column], F.xxhash64(docs[text_column]))
+    groups = similar_groups(docs.select(key.alias("key"), docs[text_column].alias("text")), rule, "key", "text")
+    found = materialize(groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("first")), "groups")
+    others = found.where("key != first").select("key").distinct()
+    kept = docs.join(broadcast_if_small(materialize(others, "groups")), key == F.col("key"), "left_anti")
+    repeats = materialize(found.where("key = first").groupBy("key").count().where("count > 1").select("key"), "groups")
+    if repeats.isEmpty():
+        return kept
+    several = broadcast_if_small(repeats)
+    once = kept.join(several, key == F.col("key"), "left_semi").dropDuplicates([id_column, text_column])
+    return kept.join(several, key == F.col("key"), "left_anti").unionByName(once)
+
+
 def _blocks(sets: DataFrame, rule: Similarity) -> DataFrame:
     """Which sets must meet: ``block`` and ``set_id``, so that each pair that passes both filters shares a block.
 
