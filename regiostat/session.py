@@ -33,8 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_folder(spark: SparkSession, prefix: str) -> str:
-    """A new, not yet existing folder name under the shared checkpoint root."""
-    return f"{checkpoint_root(spark).rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
+    """A new, not yet existing folder name for a written table.
+
+    All of them lie in one folder per application under the shared checkpoint
+    root; it may be removed once the application has ended.
+    """
+    return f"{checkpoint_root(spark).rstrip('/')}/regiostat-{spark.sparkContext.applicationId}/{prefix}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, prefix: str = "table") -> DataFrame:

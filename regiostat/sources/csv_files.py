@@ -4,9 +4,8 @@ Spark's CSV reader has no option to skip leading lines, and a DataFrame has no
 row order. ``text_lines`` recovers each line's number within its file from the
 scan itself: every input split is read by one task in file order, so a
 monotonically increasing id taken at the scan numbers the lines of a split,
-and the line counts of earlier splits of the same file give the offset. Only
-a table with one row per split is aggregated; no file is ever gathered into
-one task and the lines are not shuffled.
+and the line counts of earlier splits of the same file give the offset. The
+scanned lines are written with both before anything else reads them.
 """
 
 from __future__ import annotations
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiostat.session import materialize_dimension
+from regiostat.session import materialize, materialize_dimension
 
 # Texts read as missing values, as spreadsheet and CSV exports write them.
 DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "#N/A")
@@ -37,6 +36,7 @@ def csv_scan(
     schema: T.StructType | None = None,
     null_tokens: Sequence[str] = DEFAULT_NULL_TOKENS,
     infer_types: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Reads CSV files with a header line.
 
@@ -45,8 +45,11 @@ def csv_scan(
     cast to its declared type. Without one, columns are named by the header
     and their types inferred, or, with ``infer_types=False``, kept as text with
     the missing-value tokens turned into NULL.
+
+    With ``multi_line``, quoted fields may hold line breaks. Spark then reads
+    each file in one task, so very large files should be written in parts.
     """
-    reader = spark.read.options(**_CSV_OPTIONS)
+    reader = spark.read.options(**_CSV_OPTIONS, multiLine=str(multi_line).lower())
     if schema is None:
         if infer_types:
             return reader.option("inferSchema", "true").csv(path)
@@ -69,17 +72,22 @@ def csv_scan(
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of the text files under ``path`` as ``(file, line_no, line)``, numbered from 1 per file.
 
-    A monotonically increasing id taken at the scan rises by one per line
-    within an input partition, and the lines of one split are read together,
-    in order. So a line's number is its id minus the first id of its split,
-    plus the lines of the file's earlier splits. Only the table of splits (one
-    row per split) is aggregated and broadcast; the lines are never shuffled.
+    The files are scanned once, and each line is written with its split and a
+    monotonically increasing id, which rises by one per line within a split.
+    A line's number is its id minus the first id of its split, plus the lines
+    of the file's earlier splits. Everything after the scan reads the written
+    table, so the numbers hold even if the session would split the files
+    differently later. Only the table of splits (one row per split) is
+    aggregated, and broadcast if it is small; the lines are never gathered.
     """
-    scanned = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-        F.col("value").alias("line"),
+    scanned = materialize(
+        spark.read.text(path).select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_seq"),
+            F.col("value").alias("line"),
+        ),
+        "lines",
     )
     earlier = Window.partitionBy("file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = (
@@ -88,7 +96,7 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
         .withColumn("_offset", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
         .drop("_lines")
     )
-    return scanned.join(materialize_dimension(splits, 1_000_000), ["file", "_block"], "inner").select(
+    return scanned.join(materialize_dimension(splits), ["file", "_block"], "inner").select(
         "file", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("long").alias("line_no"), "line"
     )
 

@@ -19,7 +19,7 @@ def brute_force(spark, model, directory):
             return Counter(tuple(None if v == "" else v for v in r) for r in rows)
 
         model_rows = norm(getattr(model, name).select(*schema.fieldNames()).collect())
-        back = spark.read.options(header="true", quote='"', escape='"').schema(schema).csv(f"{directory}/{name}")
+        back = spark.read.options(header="true", quote='"', escape='"', multiLine="true").schema(schema).csv(f"{directory}/{name}")
         read_rows = norm(back.collect())
         out[name] = (
             sum(model_rows.values()),
@@ -36,7 +36,7 @@ def run(spark, model, directory):
 
 def test_round_trip_counts_match_a_brute_force_count(spark, scratch_dir):
     # Made-up values: quotes, commas, edge spaces, empty text, NULLs, repeated
-    # rows, and a line break, which the CSV reader splits into two records.
+    # rows, and a line break inside a field.
     texts = [' a "quoted", comma ', "", None, "plain", "plain", "two\nlines"]
     tables = {}
     for name, schema in MODEL_SCHEMAS.items():
@@ -53,12 +53,7 @@ def test_round_trip_counts_match_a_brute_force_count(spark, scratch_dir):
     directory = os.path.join(scratch_dir, "round-trip-made-up")
     got = run(spark, model, directory)
     assert got == brute_force(spark, model, directory)
-    assert all(v[0] == len(texts) for v in got.values())
-    # The split record is lost wherever a text column carries it; tables of
-    # numbers alone come back whole, repeated rows included.
-    for name, schema in MODEL_SCHEMAS.items():
-        has_text = any(f.dataType.simpleString() == "string" for f in schema.fields)
-        assert (got[name][2] >= 1) == has_text, name
+    assert all(v == (len(texts), len(texts), 0, 0) for v in got.values())
 
 
 def test_round_trip_of_the_built_model(spark, data_dir, scratch_dir):

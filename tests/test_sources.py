@@ -104,6 +104,30 @@ def test_text_lines_numbers_lines_across_splits(spark):
     assert got == expected
 
 
+def test_text_lines_keep_their_numbers_when_the_split_layout_changes(spark):
+    folder = fresh("layout")
+    lines = [f"line {i} " + "x" * (i % 11) for i in range(1, 20001)]
+    with open(os.path.join(folder, "a.txt"), "w") as handle:
+        handle.write("\n".join(lines) + "\n")
+    setting = "spark.sql.files.minPartitionNum"
+    spark.conf.set(setting, "2")
+    try:
+        df = text_lines(spark, folder)
+        spark.conf.set(setting, "64")
+        assert {r.line_no: r.line for r in df.collect()} == dict(enumerate(lines, 1))
+        assert df.count() == len(lines)
+    finally:
+        spark.conf.unset(setting)
+
+
+def test_csv_scan_reads_line_breaks_inside_quotes(spark):
+    folder = fresh("multi-line")
+    with open(os.path.join(folder, "a.csv"), "w") as handle:
+        handle.write('activity_code,activity\n7,"two\nlines"\n8,\n')
+    got = csv_scan(spark, folder, MODEL_SCHEMAS["activity"], multi_line=True)
+    assert sorted(map(tuple, got.collect())) == [(7, "two\nlines"), (8, None)]
+
+
 def test_csv_scan_preamble_skips_lines_and_header(spark):
     folder = fresh("preamble")
     schema = MODEL_SCHEMAS["school"]
