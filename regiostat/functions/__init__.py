@@ -13,7 +13,6 @@ from regiostat.functions.text import (
     parse_integer,
     strip_whitespace,
     trim_spaces,
-    upper_case,
 )
 
 __all__ = [
@@ -29,5 +28,4 @@ __all__ = [
     "scaled_ratio",
     "strip_whitespace",
     "trim_spaces",
-    "upper_case",
 ]

@@ -21,11 +21,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def upper_case(c: Column | str) -> Column:
-    """Unicode upper-casing."""
-    return F.upper(_col(c))
-
-
 def fold_accents(c: Column | str, source: str = ACCENTED, target: str = PLAIN) -> Column:
     """Replaces each character of ``source`` by the one at the same place in ``target``.
 
@@ -44,7 +39,7 @@ def trim_spaces(c: Column | str) -> Column:
 
     Tabs and line breaks are not space separators and stay.
     """
-    return F.regexp_replace(_col(c), r"^\p{Zs}+|\p{Zs}+$", "")
+    return F.regexp_replace(_col(c), r"\A\p{Zs}+|\p{Zs}+\z", "")
 
 
 def is_blank(c: Column | str) -> Column:
@@ -66,8 +61,8 @@ def code_prefix(c: Column | str, n: int = 3, pad_to: int | None = None) -> Colum
 
 
 def strip_whitespace(c: Column | str) -> Column:
-    """Removes leading and trailing whitespace (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Removes leading and trailing whitespace (spaces of any kind, tabs, line breaks)."""
+    return F.regexp_replace(_col(c), r"\A[\s\p{Z}]+|[\s\p{Z}]+\z", "")
 
 
 def extract_code(c: Column | str, marker: str = "#") -> Column:

@@ -9,47 +9,24 @@ from regiostat.operators.aggregates import (
     band_sum,
     box_outliers,
     box_stats,
-    count_by_patterns,
-    distinct_rows,
     global_mean,
-    group_count,
-    group_count_distinct,
-    group_having,
-    group_max_of_sum,
     group_median,
-    group_share,
-    group_sum,
-    sum_by_bands,
     sum_where,
 )
 from regiostat.operators.filters import (
-    drop_blank_rows,
     fill_from_overrides,
-    filter_compare,
-    filter_contains,
-    filter_equals,
-    filter_non_blank,
-    filter_not_null,
-    filter_numeric_rows,
-    filter_range,
     project_rename,
     recode,
-    tag_constant,
 )
 from regiostat.operators.joins import (
     join_aggregates,
-    join_back,
-    join_chain,
-    join_composite,
-    join_inner,
-    join_left,
     join_normalized,
 )
 from regiostat.operators.keys import duplicate_keys, orphan_keys
 from regiostat.operators.ordering import bottom_k, sort_rows, top_k
-from regiostat.operators.reshape import union_all, union_distinct, unpivot_flags, unpivot_pairs
+from regiostat.operators.reshape import union_all, unpivot_flags, unpivot_pairs
 from regiostat.operators.sections import data_line, flatten_sections, section_rows
-from regiostat.operators.windows import argmax_with_ties, carry_forward, rank_groups, take_until
+from regiostat.operators.windows import argmax_with_ties, rank_groups
 
 __all__ = [
     "above_group_average",
@@ -58,49 +35,23 @@ __all__ = [
     "bottom_k",
     "box_outliers",
     "box_stats",
-    "carry_forward",
-    "count_by_patterns",
-    "distinct_rows",
-    "drop_blank_rows",
     "duplicate_keys",
     "fill_from_overrides",
-    "filter_compare",
-    "filter_contains",
-    "filter_equals",
-    "filter_non_blank",
-    "filter_not_null",
-    "filter_numeric_rows",
-    "filter_range",
     "data_line",
     "flatten_sections",
     "section_rows",
     "global_mean",
-    "group_count",
-    "group_count_distinct",
-    "group_having",
-    "group_max_of_sum",
     "group_median",
-    "group_share",
-    "group_sum",
     "join_aggregates",
-    "join_back",
-    "join_chain",
-    "join_composite",
-    "join_inner",
-    "join_left",
     "join_normalized",
     "orphan_keys",
     "project_rename",
     "rank_groups",
     "recode",
     "sort_rows",
-    "sum_by_bands",
     "sum_where",
-    "tag_constant",
-    "take_until",
     "top_k",
     "union_all",
-    "union_distinct",
     "unpivot_flags",
     "unpivot_pairs",
 ]

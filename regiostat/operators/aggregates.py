@@ -21,76 +21,16 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def distinct_rows(df: DataFrame, exprs: Sequence[Column | str]) -> DataFrame:
-    """Distinct combinations of the given expressions, e.g. a dimension of a flat table."""
-    return df.select(*exprs).distinct()
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
-    """Sum of ``value`` per group, ignoring NULLs; NULL when every value is NULL."""
-    return df.groupBy(*keys).agg(F.sum(value).alias(alias or value))
-
-
-def group_count(df: DataFrame, keys: Sequence[str], col: str | None = None, alias: str = "rows") -> DataFrame:
-    """Rows per group, or non-NULL values of ``col`` per group."""
-    counted = F.count(F.lit(1)) if col is None else F.count(col)
-    return df.groupBy(*keys).agg(counted.alias(alias))
-
-
-def group_count_distinct(df: DataFrame, keys: Sequence[str], col: str, alias: str | None = None) -> DataFrame:
-    """Exact number of distinct non-NULL values of ``col`` per group."""
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(alias or col))
-
-
-def group_max_of_sum(df: DataFrame, outer: Sequence[str], inner: Sequence[str], value: str) -> DataFrame:
-    """The largest subtotal within each outer group: sum per (outer, inner), then max per outer."""
-    sums = df.groupBy(*outer, *inner).agg(F.sum(value).alias(value))
-    return sums.groupBy(*outer).agg(F.max(value).alias(value))
-
-
-def count_by_patterns(df: DataFrame, keys: Sequence[str], col: str, patterns: Sequence[tuple[str, str]]) -> DataFrame:
-    """One count column per ``(name, substring)``: rows whose ``col`` contains it, 0 if none."""
-    return df.groupBy(*keys).agg(*[F.count_if(F.col(col).contains(p)).alias(name) for name, p in patterns])
-
-
 def band_sum(col: Column | str, value: Column | str, lo, hi) -> Column:
     """Sum of ``value`` over rows with ``lo <= col <= hi``; NULL values add nothing; 0 if none."""
     return F.coalesce(F.sum(F.when(_c(col).between(lo, hi), _c(value))), F.lit(0))
 
 
-def sum_by_bands(
-    df: DataFrame, keys: Sequence[str], col: str, value: str, bands: Sequence[tuple[str, object, object]]
-) -> DataFrame:
-    """One sum column per inclusive ``(name, lo, hi)`` band; values outside every band add nothing."""
-    return df.groupBy(*keys).agg(*[band_sum(col, value, lo, hi).alias(name) for name, lo, hi in bands])
-
-
 def sum_where(value: Column | str, cond: Column) -> Column:
     """Conditional sum that keeps non-matching groups: non-matching rows add 0."""
     return F.sum(F.when(cond, _c(value)).otherwise(F.lit(0)))
 
 
-def group_share(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    cond: Column,
-    names: tuple[str, str, str] = ("part", "total", "share"),
-) -> DataFrame:
-    """Part, total and part / total (a double, NULL for a zero total) per group, in one pass."""
-    part, total, share = names
-    return (
-        df.groupBy(*keys)
-        .agg(sum_where(value, cond).alias(part), F.sum(value).alias(total))
-        .withColumn(share, scaled_ratio(part, total))
-    )
-
-
-def group_having(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column], cond: Column) -> DataFrame:
-    """Aggregates, then filters on the aggregates."""
-    return df.groupBy(*keys).agg(*aggs).where(cond)
-
-
 def group_median(df: DataFrame, keys: Sequence[str], value: str, alias: str = "median") -> DataFrame:
     """Exact median per group, the mean of the middle pair for an even count."""
     return df.groupBy(*keys).agg(F.median(value).alias(alias))

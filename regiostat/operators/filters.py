@@ -23,53 +23,12 @@ def project_rename(df: DataFrame, mapping: Mapping[str, str] | Sequence[tuple[st
     return df.select(*[quoted(src).alias(dst) for src, dst in pairs])
 
 
-def tag_constant(df: DataFrame, name: str, value: Any) -> DataFrame:
-    """Adds a column holding one constant value."""
-    return df.withColumn(name, F.lit(value))
-
-
-def filter_equals(df: DataFrame, col: str, value: Any) -> DataFrame:
-    """Keeps the rows whose ``col`` equals ``value``; NULLs never pass."""
-    return df.where(quoted(col) == F.lit(value))
-
-
-def filter_non_blank(df: DataFrame, col: str) -> DataFrame:
-    """Drops rows whose ``col`` is NULL, empty or all space separators."""
-    return df.where(~is_blank(quoted(col)))
-
-
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions (true when there are none)."""
     conditions = list(conditions)
     return reduce(lambda a, b: a & b, conditions) if conditions else F.lit(True)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of the conditions (false when there are none)."""
-    conditions = list(conditions)
-    return reduce(lambda a, b: a | b, conditions) if conditions else F.lit(False)
-
-
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keeps rows in which every listed column is present."""
-    return df.where(all_of(quoted(c).isNotNull() for c in cols))
-
-
-def filter_contains(df: DataFrame, col: str, text: str) -> DataFrame:
-    """Case- and accent-sensitive substring test."""
-    return df.where(quoted(col).contains(text))
-
-
-def filter_range(df: DataFrame, col: str, lo: Any, hi: Any) -> DataFrame:
-    """Keeps ``lo <= col <= hi``."""
-    return df.where(quoted(col).between(lo, hi))
-
-
-def filter_compare(df: DataFrame, condition: Column) -> DataFrame:
-    """Keeps rows for which a comparison between columns holds (NULL drops the row)."""
-    return df.where(condition)
-
-
 def recode(col: Column | str, mapping: Mapping[Any, Any] | Sequence[tuple[Any, Any]]) -> Column:
     """Replaces the listed values in one pass and keeps every other value, NULL included."""
     c = quoted(col) if isinstance(col, str) else col
@@ -96,13 +55,3 @@ def fill_from_overrides(resolved: Column, raw: Column, overrides: Sequence[tuple
     if not overrides:
         return resolved
     return F.coalesce(resolved, F.try_element_at(literal_map(overrides), raw))
-
-
-def drop_blank_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drops rows in which every listed cell is missing (NULL, empty, ``nan``)."""
-    return df.where(~all_of(cell_text(quoted(c)).isNull() for c in cols))
-
-
-def filter_numeric_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keeps rows in which every listed cell looks numeric, which removes captions and totals."""
-    return df.where(all_of(F.coalesce(looks_numeric(quoted(c)), F.lit(False)) for c in cols))

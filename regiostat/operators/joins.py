@@ -17,42 +17,22 @@ from pyspark.sql import functions as F
 
 # Largest number of rows a dimension may have to be broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
+# Largest size of such a table, as the length of its rows written as JSON.
+BROADCAST_MAX_BYTES = 64_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Marks ``df`` for broadcast when it has at most ``max_rows`` rows, else leaves it as it is.
+    """Marks ``df`` for broadcast when its rows and bytes are within bounds, else leaves it as it is.
 
-    The check counts at most ``max_rows + 1`` rows, so apply it to a table
-    that is already materialised (a checkpoint), where counting is a cheap read
-    of the stored result. A larger table stays unmarked and joins by shuffle,
-    with adaptive execution free to split skewed keys.
+    Apply it to a table that is already materialised, where counting is a
+    cheap read of the stored result; the bytes are added up only if the count
+    allows it. A larger table stays unmarked and joins by shuffle, with
+    adaptive execution free to split skewed keys.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def join_inner(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join on one key; NULL keys never match."""
-    return left.join(right, key if isinstance(key, str) else list(key), "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Left outer join; unmatched left rows get NULL right columns."""
-    return left.join(right, key if isinstance(key, str) else list(key), "left")
-
-
-def join_composite(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join on several columns at once; every matching pair is kept."""
-    return left.join(right, list(keys), "inner")
-
-
-def join_chain(fact: DataFrame, steps: Sequence[tuple[DataFrame, str | Sequence[str], str]]) -> DataFrame:
-    """Joins a table through a sequence of (table, key, how) steps, left to right."""
-    out = fact
-    for table, key, how in steps:
-        out = out.join(table, key if isinstance(key, str) else list(key), how)
-    return out
+    if df.count() > max_rows:
+        return df
+    size = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(df) if (size or 0) <= BROADCAST_MAX_BYTES else df
 
 
 def join_normalized(
@@ -91,8 +71,3 @@ def join_aggregates(
     for table, reduce_fn in facts:
         out = out.join(reduce_fn(table), key, "left")
     return out
-
-
-def join_back(df: DataFrame, source: DataFrame, key: str, cols: Sequence[str]) -> DataFrame:
-    """Recovers columns of ``source`` by key; a key repeated n times in ``source`` gives n rows."""
-    return df.join(source.select(key, *cols), key, "inner")

@@ -16,18 +16,13 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Appends tables by column name and removes duplicate rows."""
-    return union_all(dfs).distinct()
-
-
 def unpivot_flags(
     df: DataFrame,
     id_col: str,
     flag_to_code: Sequence[tuple[str, object]],
     code_name: str = "code",
 ) -> DataFrame:
-    """Turns wide flag columns into distinct ``(id, code)`` pairs, one per non-blank flag.
+    """Turns wide flag columns into ``(id, code)`` pairs, one per non-blank flag of a row.
 
     A flag is set when its text is not NULL and not empty after trimming space
     separators; any other text, ``0`` included, sets it. The flags are read in
@@ -37,12 +32,7 @@ def unpivot_flags(
     pairs = F.array(
         *[F.struct(F.lit(code).alias(code_name), F.col(flag).cast("string").alias("_flag")) for flag, code in flag_to_code]
     )
-    return (
-        df.select(F.col(id_col), F.inline(pairs))
-        .where(~is_blank("_flag"))
-        .select(id_col, code_name)
-        .distinct()
-    )
+    return df.select(F.col(id_col), F.inline(pairs)).where(~is_blank("_flag")).select(id_col, code_name)
 
 
 def unpivot_pairs(

@@ -45,13 +45,15 @@ def section_rows(
     file_col: str = "file",
     order_col: str = "row_no",
     chunk_rows: int = CHUNK_ROWS,
+    with_headers: bool = False,
 ) -> DataFrame:
     """Every row of report grids ``(file, row_no, c0..c4)`` under the section header above it.
 
     A row whose ``c1`` contains ``marker`` is a header: its code is the integer
     between the first marker and any second one, its name is ``c2``. The first
     other row whose ``c1`` contains ``sentinel`` ends its file: it and all later
-    rows are dropped. Headers themselves are not returned.
+    rows are dropped. Header rows are returned only ``with_headers``, each under
+    itself, so that a header without rows is seen too.
 
     Output: ``file, row_no, header_row_no, department_id, department, c0..c4``
     with missing cells (NULL, empty, ``nan``) as NULL. Rows before the first
@@ -109,7 +111,7 @@ def section_rows(
     )
     latest = F.coalesce(F.last("_header", ignorenulls=True).over(in_chunk), F.col("_carried"))
     staged = kept.select("*", latest.alias("_latest"))
-    return staged.where(~F.col("_is_header")).select(
+    return (staged if with_headers else staged.where(~F.col("_is_header"))).select(
         "file",
         "row_no",
         F.col("_latest.header_row_no").alias("header_row_no"),

@@ -27,30 +27,6 @@ def argmax_with_ties(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
     )
 
 
-def carry_forward(df: DataFrame, partition: Sequence[str], order: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Replaces each listed column by its latest non-NULL value at or before the row.
-
-    Carry a whole struct when several values belong together: a header whose
-    code is unreadable then resets the code to NULL instead of inheriting the
-    previous header's code.
-    """
-    w = _running(partition, order)
-    out = df
-    for c in cols:
-        out = out.withColumn(c, F.last(c, ignorenulls=True).over(w))
-    return out
-
-
-def take_until(df: DataFrame, partition: Sequence[str], order: Sequence[str], cond: Column) -> DataFrame:
-    """Drops the first row meeting ``cond`` and every row after it; keeps all rows if none does."""
-    w = _running(partition, order)
-    return (
-        df.withColumn("_stops", F.count_if(F.coalesce(cond, F.lit(False))).over(w))
-        .where(F.col("_stops") == 0)
-        .drop("_stops")
-    )
-
-
 def rank_groups(df: DataFrame, key: str, statistic: str, alias: str = "position") -> DataFrame:
     """1-based position of each row by ``statistic`` ascending, ties broken by ``key``.
 

@@ -40,7 +40,7 @@ def test_code_prefix_with_and_without_padding(spark):
 
 
 def test_extract_code(spark):
-    got = evaluate(spark, ["AREA # 02007", "a # 12 # 9", "AREA # 00000", "AREA # x1", "AREA #", "no marker", None], extract_code)
+    got = evaluate(spark, ["AREA # 02007", "a #\u00a012\u00a0 # 9", "AREA # 00000", "AREA # x1", "AREA #", "no marker", None], extract_code)
     assert got == [2007, 12, 0, None, None, None, None]
 
 

@@ -8,27 +8,23 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from regiostat.functions import fold_name
 from regiostat.operators import (
     above_group_average,
     argmax_with_ties,
     bottom_k,
     box_outliers,
     box_stats,
-    carry_forward,
-    count_by_patterns,
-    distinct_rows,
     duplicate_keys,
     fill_from_overrides,
-    group_max_of_sum,
     group_median,
-    group_share,
+    join_aggregates,
+    join_normalized,
     orphan_keys,
+    project_rename,
     rank_groups,
     recode,
-    sum_by_bands,
-    take_until,
     top_k,
-    union_distinct,
     unpivot_flags,
     unpivot_pairs,
 )
@@ -97,35 +93,6 @@ def test_above_group_average_counts_every_member(spark, rows):
     assert got == sorted(expected)
 
 
-def test_group_max_of_sum_and_median(spark):
-    df = spark.createDataFrame([("a", 1, 5), ("a", 1, 5), ("a", 2, 7), ("b", 3, None)], "g string, c bigint, v bigint")
-    assert sorted(map(tuple, group_max_of_sum(df, ["g"], ["c"], "v").collect()), key=repr) == sorted([("a", 10), ("b", None)], key=repr)
-    medians = {r.g: r.median for r in group_median(df, ["g"], "v").collect()}
-    assert medians == {"a": statistics.median([5, 5, 7]), "b": None}
-
-
-def test_patterns_bands_and_shares(spark):
-    df = spark.createDataFrame(
-        [("d", "Nivel Jardín", 3, 10, "Mujeres"), ("d", "Primario", 6, None, "Varones"), ("d", "SNU", 30, 5, None), ("e", "x", 1, 1, "Mujeres ")],
-        "k string, label string, age bigint, people bigint, gender string",
-    )
-    counts = {r.k: tuple(r)[1:] for r in count_by_patterns(df, ["k"], "label", [("j", "Jardín"), ("p", "Primario")]).collect()}
-    assert counts == {"d": (1, 1), "e": (0, 0)}
-    bands = {r.k: tuple(r)[1:] for r in sum_by_bands(df, ["k"], "age", "people", [("young", 2, 5), ("school", 6, 11)]).collect()}
-    assert bands == {"d": (10, 0), "e": (0, 0)}
-    shares = {r.k: tuple(r)[1:] for r in group_share(df, ["k"], "people", F.col("gender").contains("Mujer")).collect()}
-    assert shares == {"d": (10, 15, 10 / 15), "e": (1, 1, 1.0)}
-
-
-def test_windows_carry_and_stop(spark):
-    rows = [("f", 1, "h1", False), ("f", 2, None, False), ("f", 3, "h2", False), ("f", 4, None, True), ("f", 5, None, False), ("g", 1, None, False)]
-    df = spark.createDataFrame(rows, "file string, n bigint, h string, stop boolean")
-    carried = {(r.file, r.n): r.h for r in carry_forward(df, ["file"], ["n"], ["h"]).collect()}
-    assert carried == {("f", 1): "h1", ("f", 2): "h1", ("f", 3): "h2", ("f", 4): "h2", ("f", 5): "h2", ("g", 1): None}
-    kept = sorted((r.file, r.n) for r in take_until(df, ["file"], ["n"], F.col("stop")).collect())
-    assert kept == [("f", 1), ("f", 2), ("f", 3), ("g", 1)]
-
-
 def test_rank_groups_breaks_ties_by_key(spark):
     df = spark.createDataFrame([("b", 1.0), ("a", 1.0), ("c", 0.5)], "k string, s double")
     assert [(r.k, r.position) for r in rank_groups(df, "k", "s").orderBy("position").collect()] == [("c", 1), ("a", 2), ("b", 3)]
@@ -147,9 +114,6 @@ def test_reshaping(spark):
     assert pairs == [("s1", 1), ("s1", 2), ("s1", 3), ("s2", 2)]
     long = unpivot_pairs(spark.createDataFrame([("k", 1, 2, 3, 4)], "k string, x1 bigint, y1 bigint, x2 bigint, y2 bigint"), ["k"], [("one", "x1", "y1"), ("two", "x2", "y2")])
     assert sorted(map(tuple, long.collect())) == [("k", "one", 1, 2), ("k", "two", 3, 4)]
-    a = spark.createDataFrame([(1,), (1,), (2,)], "x bigint")
-    assert sorted(r.x for r in union_distinct([a, a]).collect()) == [1, 2]
-    assert sorted(r.x for r in distinct_rows(a, ["x"]).collect()) == [1, 2]
 
 
 def test_recode_and_overrides(spark):
@@ -165,63 +129,22 @@ def test_key_checks(spark):
     assert sorted(map(tuple, orphan_keys(child, parent, "k").collect()), key=repr) == sorted([(2,), (None,)], key=repr)
 
 
-def test_filters(spark):
-    from regiostat.operators import (
-        drop_blank_rows,
-        filter_compare,
-        filter_contains,
-        filter_equals,
-        filter_non_blank,
-        filter_not_null,
-        filter_numeric_rows,
-        filter_range,
-        project_rename,
-        tag_constant,
-    )
+def test_group_median_ignores_missing_values(spark):
+    df = spark.createDataFrame([("a", 5), ("a", 5), ("a", 7), ("b", None)], "g string, v bigint")
+    assert {r.g: r.median for r in group_median(df, ["g"], "v").collect()} == {"a": statistics.median([5, 5, 7]), "b": None}
+
+
+def test_project_rename_takes_names_with_dots_and_spaces(spark):
+    df = spark.createDataFrame([(2022, " a")], "`año.x` bigint, `Nombre del sitio` string")
+    assert project_rename(df, [("año.x", "year"), ("Nombre del sitio", "name")]).columns == ["year", "name"]
 
-    df = spark.createDataFrame(
-        [(2022, " a", "Mujeres ", 5, "1"), (2021, " ", "Varones", None, "1.2"), (2022, None, None, 7, "x")],
-        "`año.x` bigint, `Nombre del sitio` string, g string, v bigint, n string",
-    )
-    renamed = project_rename(df, [("año.x", "year"), ("Nombre del sitio", "name"), ("g", "gender"), ("v", "v"), ("n", "n")])
-    assert renamed.columns == ["year", "name", "gender", "v", "n"]
-    assert tag_constant(renamed, "source", "x").select("source").distinct().collect()[0][0] == "x"
-    assert filter_equals(renamed, "year", 2022).count() == 2
-    assert [r.name for r in filter_non_blank(renamed, "name").collect()] == [" a"]
-    assert filter_not_null(renamed, ["name", "v"]).count() == 1
-    assert [r.gender for r in filter_contains(renamed, "gender", "Mujer").collect()] == ["Mujeres "]
-    assert filter_range(renamed, "v", 5, 6).count() == 1
-    assert filter_compare(renamed, F.col("v") > F.col("year") / 1000).count() == 2
-    assert [r.n for r in filter_numeric_rows(renamed, ["n"]).collect()] == ["1", "1.2"]
-    blanks = spark.createDataFrame([("", None), ("nan", "NaN"), ("a", None)], "a string, b string")
-    assert [r.a for r in drop_blank_rows(blanks, ["a", "b"]).collect()] == ["a"]
-
-
-def test_joins(spark):
-    from regiostat.functions import fold_name
-    from regiostat.operators import (
-        join_aggregates,
-        join_back,
-        join_chain,
-        join_composite,
-        join_inner,
-        join_left,
-        join_normalized,
-    )
 
+def test_joins_by_aggregates_and_folded_names(spark):
     facts = spark.createDataFrame([(1, 10), (1, 5), (2, 7), (9, 1)], "k bigint, v bigint")
     spine = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k bigint, name string")
-    assert join_inner(facts, spine, "k").count() == 3
-    assert join_left(spine, facts, "k").count() == 4
     totals = join_aggregates(spine, "k", [(facts, lambda f: f.groupBy("k").agg(F.sum("v").alias("v")))])
     assert sorted(map(tuple, totals.collect())) == [(1, "a", 15), (2, "b", 7), (3, "c", None)]
-    names = spark.createDataFrame([("a", "x", 1), ("a", "x", 2)], "name string, p string, id bigint")
-    assert join_composite(spine.withColumn("p", F.lit("x")), names, ["name", "p"]).count() == 2
-    chained = join_chain(facts, [(spine, "k", "inner"), (names, "name", "left")])
-    assert chained.count() == 5
     raw = spark.createDataFrame([("Güemes", "Río"), ("GÜEMES", "Río")], "department string, province string")
     lookup = spark.createDataFrame([("GUEMES", "RIO", 7)], "department string, province string, id bigint")
     matched = join_normalized(raw, lookup, [(fold_name("department"), "department"), (fold_name("province"), "province")])
     assert sorted((r.department, r.id) for r in matched.collect()) == [("GÜEMES", None), ("Güemes", 7)]
-    source = spark.createDataFrame([(1, "s"), (1, "t")], "k bigint, extra string")
-    assert join_back(spine, source, "k", ["extra"]).count() == 2

@@ -178,6 +178,7 @@ def sequential_block_totals(rows):
             if c1 is not None and "#" in c1:
                 part = c1.split("#")[1].strip()
                 block = (row_no, int(part) if part.isdigit() else None, cells[2])
+                out.setdefault((file, *block), [0, None, 0, None, None])
                 continue
             if c1 is not None and "RESUMEN" in c1:
                 break
@@ -223,6 +224,13 @@ def test_block_totals_on_the_hand_made_grid(spark):
     assert got[("b.xlsx", 5)] == (1, None, 1, None, None)
 
 
+def test_a_header_without_rows_is_a_block_of_its_own(spark):
+    rows = [(1, "AREA # 1", "Alfa"), (2, "AREA # 2", "Beta"), (3, "1", "5"), (4, "AREA # 3", "Gamma"), (5, "RESUMEN", None), (6, "AREA # 4", "Delta")]
+    grid = spark.createDataFrame([("f", n, None, c1, c2, "1", "1") for n, c1, c2 in rows], CENSUS_GRID)
+    got = {r.department_id: (r.age_lines, r.age_people) for r in census_block_totals(grid).collect()}
+    assert got == {1: (0, None), 2: (1, 5), 3: (0, None)}
+
+
 def test_section_rows_do_not_depend_on_chunk_size(spark):
     rng = random.Random(99)
     rows = random_grid(rng, files=2, rows_per_file=30)
