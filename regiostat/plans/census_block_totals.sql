@@ -31,13 +31,13 @@ headers AS (
 ),
 lines AS (
   SELECT s.file, s.header_row AS header_row_no, h.department_id, h.department, s.c1,
-         coalesce(regexp_full_match(s.c1, '[0-9.,]*[0-9][0-9.,]*')
+         NOT s.is_header AND coalesce(regexp_full_match(s.c1, '[0-9.,]*[0-9][0-9.,]*')
               AND regexp_full_match(s.c2, '[0-9.,]*[0-9][0-9.,]*')
               AND regexp_full_match(s.c3, '[0-9.,]*[0-9][0-9.,]*')
               AND regexp_full_match(s.c4, '[0-9.,]*[0-9][0-9.,]*'), false) AS is_data,
          CASE WHEN regexp_full_match(s.c2, '[0-9]+') THEN TRY_CAST(s.c2 AS BIGINT) END AS people
   FROM scoped s LEFT JOIN headers h ON s.file = h.file AND s.header_row = h.row_no
-  WHERE s.stops = 0 AND NOT s.is_header
+  WHERE s.stops = 0
 )
 SELECT file, header_row_no, department_id, department,
        count(*) FILTER (WHERE is_data) AS age_lines,

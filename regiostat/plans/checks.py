@@ -59,10 +59,11 @@ def census_block_totals(census_grid: DataFrame, config: ModelConfig = ModelConfi
     such as ``1.234``, and so counts as NULL in the population table),
     ``open_age_people`` (the open-ended age line, which is not a data line and
     so is not in the population table) and ``printed_total`` (the block's total
-    line). A block without such a line has NULL there. One partial aggregate per
+    line). A block without such a line has NULL there, and a header directly
+    followed by another one has 0 ``age_lines``. One partial aggregate per
     block over the rows the flattening sees, so no block is gathered whole.
     """
-    rows = section_rows(census_grid, marker=config.header_marker, sentinel=config.end_marker)
+    rows = section_rows(census_grid, marker=config.header_marker, sentinel=config.end_marker, with_headers=True)
     is_data = data_line()
     people = parse_integer("c2")
     c1 = F.col("c1")
@@ -89,21 +90,16 @@ def population_duplicate_keys(model: Model) -> DataFrame:
 def school_duplicate_ids(school_raw: DataFrame) -> DataFrame:
     """School ids listed more than once, with their row count and number of different whole rows.
 
-    The repeated ids are found first from the id column alone, so only the rows
-    of repeated ids (a small share of the registry) are shuffled whole. Whole
-    rows are compared with NULLs equal by grouping on every column.
+    Equal rows are counted first, with NULLs equal, which reduces an id that
+    is repeated many times within the input tasks; the ids are then counted
+    over the different rows.
     """
-    repeated = (
-        school_raw.groupBy("school_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-    )
-    rows_of_repeated = school_raw.join(repeated.select("school_id"), "school_id", "left_semi")
-    distinct_rows = (
-        rows_of_repeated.groupBy(*school_raw.columns)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy("school_id")
-        .agg(F.count(F.lit(1)).alias("distinct_rows"))
+    different = school_raw.groupBy(*school_raw.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        different.groupBy("school_id")
+        .agg(F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
+        .where((F.col("rows") > 1) & F.col("school_id").isNotNull())
     )
-    return repeated.join(distinct_rows, "school_id", "inner").select("school_id", "rows", "distinct_rows")
 
 
 def population_orphans(model: Model) -> DataFrame:

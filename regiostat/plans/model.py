@@ -66,6 +66,11 @@ class Model:
         """Department rows with their province names (see ``department_catalogue``)."""
         return department_catalogue(self.department, self.province)
 
+    @property
+    def level_pairs(self) -> DataFrame:
+        """School and level pairs for counts that repeats do not change."""
+        return self.school_level
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in self.__dataclass_fields__}
 
@@ -130,9 +135,13 @@ def build_school(staged: DataFrame) -> DataFrame:
 
 def build_school_level(staged: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
     """Distinct (school, level) pairs: a level is offered when its flag is not blank."""
+    return conform_schema(offered_levels(staged, config).distinct(), SCHOOL_LEVEL)
+
+
+def offered_levels(staged: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """The (school, level) pairs of every registry row, repeated where a school is."""
     flags = [(LEVEL_FLAGS[i], lv.level_id) for i, lv in enumerate(config.levels)]
-    pairs = unpivot_flags(staged, "school_id", flags, code_name="level_id")
-    return conform_schema(pairs, SCHOOL_LEVEL)
+    return unpivot_flags(staged, "school_id", flags, code_name="level_id")
 
 
 def department_catalogue(department: DataFrame, province: DataFrame) -> DataFrame:
@@ -277,7 +286,7 @@ class BuiltModel:
 
     @cached_property
     def activity(self) -> DataFrame:
-        return broadcast_if_small(build_activity(self.raw.activity_raw))
+        return build_activity(self.raw.activity_raw)
 
     @cached_property
     def employment(self) -> DataFrame:
@@ -312,6 +321,10 @@ class BuiltModel:
     def school_level(self) -> DataFrame:
         return build_school_level(self.staged_schools, self.config)
 
+    @property
+    def level_pairs(self) -> DataFrame:
+        return offered_levels(self.staged_schools, self.config)
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in Model.__dataclass_fields__}
 

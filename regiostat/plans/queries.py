@@ -2,9 +2,10 @@
 
 Each function opens the raw Parquet tables under ``root`` (see
 ``regiostat.sources.tables``), builds the model lazily with the default
-``ModelConfig`` and returns the job's DataFrame. Nothing runs until the caller
-acts on the result, except for the jobs that must write: ``model_build``
-and ``model_round_trip`` write the CSV export, and ``report_suite`` checkpoints the shared tables.
+``ModelConfig`` and returns the job's DataFrame. Jobs that use a derived table
+more than once (the place names of the facts, registry headers) write it to the
+shared folder first; ``model_build`` and ``model_round_trip`` also write the CSV
+export. All else runs when the caller acts on the result.
 """
 
 from __future__ import annotations
@@ -15,7 +16,10 @@ from regiostat.config import ModelConfig
 from regiostat.plans import checks, reports, suite
 from regiostat.plans.model import (
     Model,
+    build_activity,
+    build_department,
     build_model,
+    build_province,
     build_school,
     build_school_level,
     build_school_location,
@@ -40,17 +44,17 @@ def _model(spark: SparkSession, root: str, config: ModelConfig = ModelConfig())
 
 def department_build(spark: SparkSession, root: str) -> DataFrame:
     """Department catalogue over all years, plus the added department."""
-    return _model(spark, root).department
+    return build_department(_raw(spark, root).employment_raw)
 
 
 def province_build(spark: SparkSession, root: str) -> DataFrame:
     """Province catalogue: distinct id and upper-cased name."""
-    return _model(spark, root).province
+    return build_province(_raw(spark, root).employment_raw)
 
 
 def activity_build(spark: SparkSession, root: str) -> DataFrame:
     """Activity catalogue: distinct code and description pairs."""
-    return _model(spark, root).activity
+    return build_activity(_raw(spark, root).activity_raw)
 
 
 def employment_year(spark: SparkSession, root: str) -> DataFrame:

@@ -28,6 +28,7 @@ from regiostat.operators.ordering import bottom_k, sort_rows, top_k
 from regiostat.operators.reshape import union_all, unpivot_pairs
 from regiostat.operators.windows import argmax_with_ties, rank_groups
 from regiostat.plans.model import Model
+from regiostat.session import materialize
 
 
 def _is_female(config: ModelConfig):
@@ -42,21 +43,24 @@ def catalogue(model: Model) -> DataFrame:
 def department_offerings(model: Model, config: ModelConfig = ModelConfig()) -> DataFrame:
     """Per department id, the (location, level pair) combinations of each band.
 
-    The school-level pairs are first reduced to one row per school with its
-    band counts, so the join with the locations is one row per school on each
-    side.
+    Both sides are reduced before they meet: the flags of a school to one row
+    with the levels it offers, and its listings to one row per department with
+    their number. So a school listed many times is no more work than any other.
     """
-    band_counts = (
-        model.school_level.join(F.broadcast(model.level.select("level_id", "level")), "level_id", "inner")
-        .groupBy("school_id")
-        .agg(*[F.count_if(F.col("level").contains(b.pattern)).alias(f"{b.name}_offerings") for b in config.bands])
-    )
-    return (
+    levels = [(F.max((F.col("level_id") == lv.level_id).cast("int")), lv) for lv in config.levels]
+    offered = model.level_pairs.groupBy("school_id").agg(*[flag.alias(f"_level_{lv.level_id}") for flag, lv in levels])
+    in_band = {b.name: [F.col(f"_level_{lv.level_id}") for lv in config.levels if b.pattern in lv.label] for b in config.bands}
+    counts = {name: sum(flags, F.lit(0)) * F.col("_listings") for name, flags in in_band.items()}
+    listings = (
         model.school_location.select("school_id", "department_id")
         .where(F.col("department_id").isNotNull())
-        .join(band_counts, "school_id", "inner")
+        .groupBy("school_id", "department_id")
+        .agg(F.count(F.lit(1)).alias("_listings"))
+    )
+    return (
+        listings.join(offered, "school_id", "inner")
         .groupBy("department_id")
-        .agg(*[F.sum(f"{b.name}_offerings").alias(f"{b.name}_offerings") for b in config.bands])
+        .agg(*[F.sum(count).alias(f"{name}_offerings") for name, count in counts.items()])
     )
 
 
@@ -279,8 +283,9 @@ def female_share_extremes(model: Model, k: int = 5, config: ModelConfig = ModelC
     """The k highest and the k lowest rows of ``female_share``, tagged ``top`` and ``bottom``.
 
     With fewer than 2k rows a row can be on both sides, and both copies stay.
+    The shares, one row per activity, are computed once for both ends.
     """
-    shares = female_share(model, config)
+    shares = materialize(female_share(model, config), "shares")
     top = top_k(shares, SHARE_ORDER, k).withColumn("side", F.lit("top"))
     bottom = bottom_k(shares, SHARE_ORDER, k).withColumn("side", F.lit("bottom"))
     return union_all([top, bottom])

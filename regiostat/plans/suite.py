@@ -12,7 +12,7 @@ from regiostat.operators.reshape import union_all
 from regiostat.plans import reports
 from regiostat.plans.model import Model, employment_cube
 from regiostat.session import materialize
-from regiostat.sources.csv_files import csv_sink
+from regiostat.sources.csv_files import csv_scan, csv_sink
 from regiostat.sources.schemas import MODEL_SCHEMAS
 
 REPORTS: tuple[tuple[str, Callable[[Model], DataFrame]], ...] = (
@@ -51,10 +51,18 @@ def shared_model(model: Model) -> Model:
 
 
 def report_suite(model: Model) -> DataFrame:
-    """Every report over one shared build, as ``(report, row)`` with each row as JSON text."""
+    """Every report over one shared build, as ``(report, position, row)`` with each row as JSON text.
+
+    ``position`` rises in the report's own order, and missing values stay in
+    the text as ``null``.
+    """
     shared = shared_model(model)
     parts = [
-        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row"))
+        df.select(
+            F.lit(name).alias("report"),
+            F.monotonically_increasing_id().alias("position"),
+            F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"),
+        )
         for name, df in ((name, fn(shared)) for name, fn in REPORTS)
     ]
     return union_all(parts)
@@ -78,7 +86,7 @@ def export_model(spark: SparkSession, model: Model, directory: str) -> DataFrame
 
 
 def _read_model_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
-    return spark.read.options(header="true", quote='"', escape='"').schema(MODEL_SCHEMAS[name]).csv(path)
+    return csv_scan(spark, path, MODEL_SCHEMAS[name], null_tokens=("",), multi_line=True)
 
 
 def _row_digests(df: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """Reports over a small hand-made model whose answers were worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
 from regiostat.plans import checks, reports
@@ -65,6 +67,13 @@ def test_education_coverage(model):
     ]
 
 
+def test_every_listing_of_a_school_counts_its_levels(spark, model):
+    listings = [("s1", 101)] * 40 + [("s1", 102)] * 3 + [("s1", None), ("s9", 101)]
+    located = spark.createDataFrame([(s, d, "Urbano", "a", None, "l") for s, d in listings], SCHOOL_LOCATION)
+    got = rows(reports.education_coverage(replace(model, school_location=located)))
+    assert [(r[1], r[2], r[4], r[6]) for r in got] == [("ALFA", 80, 40, 0), ("BETA", 6, 3, 0)]
+
+
 def test_coverage_by_band(model):
     got = rows(reports.coverage_by_band(model))
     assert len(got) == 8
@@ -127,8 +136,16 @@ def test_school_distribution(model):
     assert rows(reports.school_count_outliers(model)) == []
 
 
+def test_school_distribution_is_sorted_by_median(spark, model):
+    listings = [("s1", 101), ("s2", 101), ("s3", 101), ("s4", 201)]
+    located = spark.createDataFrame([(s, d, "Urbano", "a", None, "l") for s, d in listings], SCHOOL_LOCATION)
+    assert [(r.province, r.median) for r in reports.school_distribution(replace(model, school_location=located)).collect()] == [("SUR", 1.0), ("NORTE", 3.0)]
+
+
 def test_rates_per_thousand(model):
-    got = {(r.province, r.department): (r.jobs_per_1000, r.schools_per_1000) for r in reports.rates_per_thousand(model).collect()}
+    ordered = reports.rates_per_thousand(model).collect()
+    assert [r.schools for r in ordered] == [2, 1, 1, 1, None]
+    got = {(r.province, r.department): (r.jobs_per_1000, r.schools_per_1000) for r in ordered}
     assert got == {
         ("NORTE", "ALFA"): (200.0, 4.0),
         ("NORTE", "BETA"): (300.0, 5.0),
