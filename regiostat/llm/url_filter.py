@@ -107,11 +107,16 @@ def _likelihoods(counts: DataFrame) -> DataFrame:
 
 
 def _threshold(scores: DataFrame) -> float:
-    """The score from which URLs are allowed, to a hundredth, with the least sum of both error rates."""
+    """The score from which URLs are allowed, with the least sum of both error rates.
+
+    Scores are counted by hundredths. The threshold lies halfway between the
+    two neighbouring scores that it tells apart.
+    """
     bins = scores.groupBy(F.floor(F.col("score") * 100).alias("bin")).agg(*[F.sum(F.when(F.col("allow") == own, F.col("n")).otherwise(0)).alias(name) for name, own in (("good", True), ("bad", False))])
-    below = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    lost = F.coalesce(F.sum("good").over(below), F.lit(0)) / F.sum("good").over(everything)
-    passed = 1 - F.coalesce(F.sum("bad").over(below), F.lit(0)) / F.sum("bad").over(everything)
-    best = bins.select("bin", F.try_add(lost, passed).alias("error")).where("error IS NOT NULL").orderBy("error", F.abs("bin")).first()
-    return best["bin"] / 100 if best else 0.0
+    up, everything = Window.orderBy("bin"), Window.partitionBy()
+    below = up.rowsBetween(Window.unboundedPreceding, -1)
+    lost = F.try_divide(F.coalesce(F.sum("good").over(below), F.lit(0)), F.sum("good").over(everything))
+    stopped = F.try_divide(F.coalesce(F.sum("bad").over(below), F.lit(0)), F.sum("bad").over(everything))
+    middle = (F.col("bin") + F.coalesce(F.lag("bin").over(up) + 1, F.col("bin"))) / 200
+    best = bins.select(middle.alias("middle"), (lost - stopped).alias("error")).where("error IS NOT NULL").orderBy("error", F.abs("middle")).first()
+    return best["middle"] if best else 0.0
