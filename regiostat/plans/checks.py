@@ -11,11 +11,11 @@ block prints, so misparsed blocks and dropped lines show.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.config import ModelConfig
-from regiostat.functions.text import parse_integer
+from regiostat.functions.text import is_blank, parse_integer, trim_spaces
 from regiostat.operators.keys import duplicate_keys, orphan_keys
 from regiostat.operators.sections import data_line, section_rows
 from regiostat.plans.model import Model, resolve_school_departments, school_name_entries
@@ -139,3 +139,30 @@ def school_unresolved(staged: DataFrame, model: Model, config: ModelConfig = Mod
         .groupBy("province", "department")
         .agg(F.count_distinct("school_id").alias("schools"), F.count(F.lit(1)).alias("listings"))
     )
+
+
+def department_suggestions(staged: DataFrame, model: Model, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """The most similarly spelled catalogue departments for each registry spelling that finds none.
+
+    Names are compared without case, accents and outer spaces, within the
+    province of the same name, by the fewest single-character edits. All
+    departments at the smallest distance are listed. A spelling without any
+    candidate, or with a blank department, has one row without a suggestion.
+    """
+
+    def plain(name: str) -> Column:
+        return trim_spaces(F.translate(F.upper(name), "ÁÉÍÓÚÄÜ", "AEIOUAU"))
+
+    spellings = school_unresolved(staged, model, config).select("province", "department", "schools", plain("province").alias("place"))
+    entries = school_name_entries(model.catalogue, config).select(
+        "department_id", F.col("department").alias("candidate"), plain("province").alias("entry_place")
+    )
+    near = spellings.join(entries.distinct(), (F.col("place") == F.col("entry_place")) & ~is_blank("department"), "left")
+    measured = near.withColumn("distance", F.levenshtein(plain("department"), plain("candidate")).cast("long"))
+    closest = F.min("distance").over(Window.partitionBy("province", "department"))  # one row per department of the province
+    return (
+        measured.withColumn("closest", closest)
+        .where(F.col("distance").eqNullSafe(F.col("closest")))
+        .select("province", "department", "schools", "department_id", "candidate", "distance")
+        .distinct()
+    )

@@ -181,6 +181,18 @@ def female_share_mean(spark: SparkSession, root: str) -> DataFrame:
     return reports.female_share_mean(_model(spark, root))
 
 
+def education_gap(spark: SparkSession, root: str) -> DataFrame:
+    return reports.education_gap(_model(spark, root))
+
+
+def employment_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.employment_trend(_raw(spark, root).employment_raw)
+
+
+def activity_specialisation(spark: SparkSession, root: str) -> DataFrame:
+    return reports.activity_specialisation(_model(spark, root).employment)
+
+
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
     """Every report over one shared, checkpointed model build."""
     return suite.report_suite(_model(spark, root))
@@ -238,3 +250,9 @@ def school_location_orphans(spark: SparkSession, root: str) -> DataFrame:
 def school_unresolved(spark: SparkSession, root: str) -> DataFrame:
     model = _model(spark, root)
     return checks.school_unresolved(model.staged_schools, model)
+
+
+def department_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue departments spelled most like each registry spelling that finds none."""
+    model = _model(spark, root)
+    return checks.department_suggestions(model.staged_schools, model)

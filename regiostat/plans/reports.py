@@ -8,7 +8,7 @@ The catalogue-sized results are then joined, ranked and sorted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.config import ModelConfig
@@ -294,3 +294,63 @@ def female_share_extremes(model: Model, k: int = 5, config: ModelConfig = ModelC
 def female_share_mean(model: Model, config: ModelConfig = ModelConfig()) -> DataFrame:
     """The unweighted mean of the female share over all activities (a mean of ratios)."""
     return global_mean(female_share(model, config), "share", alias="mean_share")
+
+
+def education_gap(model: Model, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """Each department's offerings per band beside those its population would get at the national rate.
+
+    ``relative`` is below 1 where a department offers less than the nation
+    does for as many people. Both figures are NULL where there is nothing to
+    divide by.
+    """
+    rows = coverage_by_band(model, config)
+    counted = F.when(F.col("population").isNotNull(), F.col("offerings"))
+    nation = Window.partitionBy("band")  # one row per department
+    rate = F.try_divide(F.sum(counted).over(nation).cast("double"), F.sum("population").over(nation))
+    expected = rows.withColumn("expected", F.col("population") * rate)
+    return expected.withColumn("relative", F.try_divide(F.col("offerings").cast("double"), F.col("expected")))
+
+
+def employment_trend(employment_raw: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """Jobs, women's share of them and the change on the calendar year before, per department and year.
+
+    Years without facts are absent, and an earlier year never stands in for a
+    missing one. The facts are reduced to one row per department and year
+    before the years of a department meet.
+    """
+    female = F.sum(F.when(_is_female(config), F.col("jobs")))
+    years = employment_raw.groupBy("department_id", "year").agg(F.sum("jobs").alias("jobs"), F.coalesce(female, F.lit(0)).alias("female_jobs"))
+    order = Window.partitionBy("department_id").orderBy("year")
+    previous = F.when(F.lag("year").over(order) == F.col("year") - 1, F.lag("jobs").over(order))
+    changed = years.withColumn("previous_jobs", previous).withColumn("change", F.col("jobs") - F.col("previous_jobs"))
+    return changed.select(
+        "department_id",
+        "year",
+        "jobs",
+        scaled_ratio("female_jobs", "jobs").alias("female_share"),
+        "previous_jobs",
+        "change",
+        scaled_ratio("change", "previous_jobs").alias("change_rate"),
+    )
+
+
+def activity_specialisation(employment: DataFrame) -> DataFrame:
+    """Each activity's share of its department's jobs against its share of all jobs.
+
+    ``quotient`` is above 1 where the activity weighs more in the department
+    than nationwide. Facts are summed per department and activity first and
+    written; the totals are sums over that small table.
+    """
+    pairs = employment.where(F.col("jobs").isNotNull()).groupBy("department_id", "activity_code").agg(F.sum("jobs").alias("jobs"))
+    pairs = materialize(pairs, "activities")
+    in_department, in_activity = Window.partitionBy("department_id"), Window.partitionBy("activity_code")
+    total = pairs.agg(F.sum("jobs").alias("jobs")).first()["jobs"]
+    shares = pairs.select(
+        "department_id",
+        "activity_code",
+        "jobs",
+        F.try_divide(F.col("jobs").cast("double"), F.sum("jobs").over(in_department)).alias("department_share"),
+        F.try_divide(F.sum("jobs").over(in_activity).cast("double"), F.lit(total)).alias("national_share"),
+    )
+    quotient = F.try_divide("department_share", "national_share")
+    return shares.where(F.col("jobs") > 0).withColumn("quotient", quotient)

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from regiostat.config import ModelConfig
-from regiostat.plans import checks
+from regiostat.plans import checks, reports
 from regiostat.plans.model import build_activity, build_model, build_province, build_school, build_school_level, stage_schools
 from regiostat.plans.suite import report_suite
 from regiostat.sources.registry import parse_registry
@@ -124,3 +124,33 @@ def test_suite_rows_keep_missing_values_and_their_order(model):
     parsed = [json.loads(r.row) for r in sorted(found, key=lambda r: r.position)]
     assert [r["province"] for r in parsed] == sorted(r["province"] for r in parsed)
     assert None in [r["jobs"] for r in parsed]
+
+
+def test_suggestions_list_every_closest_department(spark, raw, config):
+    spellings = [school("1", "norte", " ñandues"), school("2", "Norte", " "), school("3", "Nowhere", "x"), school("4", "CIUDAD CAPITAL ", "Centra")]
+    other = RawInputs(spark, "", employment_raw=raw.employment_raw, school_raw=spark.createDataFrame(spellings, SCHOOL_RAW))
+    model = build_model(spark, other, config)
+    assert rows(checks.department_suggestions(model.staged_schools, model, config)) == sorted(
+        [
+            ("norte", " ñandues", 1, 101, "ÑANDU", 2),
+            ("Norte", " ", 1, None, None, None),
+            ("Nowhere", "x", 1, None, None, None),
+            ("CIUDAD CAPITAL ", "Centra", 1, 2001, "CENTRO", 1),
+        ],
+        key=repr,
+    )
+
+
+def test_trend_skips_no_year_and_needs_the_year_before(spark):
+    facts = [(2020, 1, "Mujeres", 4), (2020, 1, "Varones", 6), (2021, 1, "Varones", 5), (2023, 1, None, 8), (2020, 2, "x", None), (2021, 2, "x", 3), (2020, 3, "x", 0), (2021, 3, "Mujer", 2)]
+    raw = spark.createDataFrame(facts, "year long, department_id long, gender string, jobs long")
+    assert sorted(map(tuple, reports.employment_trend(raw).collect())) == [
+        (1, 2020, 10, 0.4, None, None, None), (1, 2021, 5, 0.0, 10, -5, -0.5), (1, 2023, 8, 0.0, None, None, None),
+        (2, 2020, None, None, None, None, None), (2, 2021, 3, 0.0, None, None, None),
+        (3, 2020, 0, None, None, None, None), (3, 2021, 2, 1.0, 0, 2, None),
+    ]
+
+
+def test_specialisation_compares_shares(spark):
+    facts = spark.createDataFrame([(1, 10, 3), (1, 10, None), (1, 20, 1), (2, 10, 1), (2, 20, 3), (2, 30, 0)], "department_id long, activity_code long, jobs long")
+    assert sorted(map(tuple, reports.activity_specialisation(facts).collect())) == [(1, 10, 3, 0.75, 0.5, 1.5), (1, 20, 1, 0.25, 0.5, 0.5), (2, 10, 1, 0.25, 0.5, 0.5), (2, 20, 3, 0.75, 0.5, 1.5)]

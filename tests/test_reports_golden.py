@@ -173,3 +173,10 @@ def test_female_share_mean_is_a_mean_of_ratios(model):
 
 def test_activity_orphans_count_fact_rows(model):
     assert rows(checks.employment_activity_orphans(model)) == []
+
+
+def test_education_gap_spreads_offerings_by_population(model):
+    got = {(r.department, r.band): (r.offerings, r.expected, r.relative) for r in reports.education_gap(model).collect()}
+    assert len(got) == 8
+    # two locations' worth of offerings for the 110 people of the band, all of whom live in ALFA
+    assert got[("ALFA", "secondary")] == (2, 2.0, 1.0) and got[("BETA", "secondary")] == (0, 0.0, None)
