@@ -27,8 +27,10 @@ from regiostat.plans.model import (
     stage_schools,
 )
 from regiostat.session import fresh_folder
+from regiostat.sources.csv_files import csv_sink
+from regiostat.sources.published import read_census_contents, read_published, read_registry_contents
 from regiostat.sources.registry import parse_registry
-from regiostat.sources.tables import RawInputs
+from regiostat.sources.tables import RawInputs, read_table
 
 
 def _raw(spark: SparkSession, root: str) -> RawInputs:
@@ -92,6 +94,23 @@ def registry_parse(spark: SparkSession, root: str) -> DataFrame:
     return parse_registry(_raw(spark, root).registry_lines)
 
 
+def registry_files(spark: SparkSession, root: str) -> DataFrame:
+    """School records of the published registry files, line breaks inside fields included."""
+    return read_registry_contents(read_table(spark, root, "source_files"))
+
+
+def census_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Published census workbooks flattened to one row per age line."""
+    return flatten_census(read_census_contents(read_table(spark, root, "source_files")))
+
+
+def source_files_report(spark: SparkSession, root: str) -> DataFrame:
+    """Jobs and schools per 1,000 inhabitants from the published files, which also writes the model as CSV."""
+    model = build_model(spark, read_published(read_table(spark, root, "source_files")))
+    csv_sink(model.tables(), fresh_folder(spark, "model"))
+    return reports.rates_per_thousand(model)
+
+
 def registry_school_build(spark: SparkSession, root: str) -> DataFrame:
     """School identity and contact rows of the records parsed from the raw registry lines."""
     return build_school(stage_schools(registry_parse(spark, root)))

@@ -9,7 +9,7 @@ def _schema(ddl: str) -> T.StructType:
     fields = []
     for part in ddl.split(","):
         name, type_name = part.split()
-        fields.append(T.StructField(name, {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType()}[type_name]))
+        fields.append(T.StructField(name, {"bigint": T.LongType(), "string": T.StringType(), "double": T.DoubleType(), "binary": T.BinaryType()}[type_name]))
     return T.StructType(fields)
 
 
@@ -27,6 +27,7 @@ SCHOOL_RAW = _schema(
 )
 REGISTRY_LINES = _schema("file string, line_no bigint, line string")
 CENSUS_GRID = _schema("file string, row_no bigint, c0 string, c1 string, c2 string, c3 string, c4 string")
+SOURCE_FILES = _schema("file string, kind string, content binary")
 
 RAW_SCHEMAS = {
     "employment_raw": EMPLOYMENT_RAW,
@@ -34,6 +35,7 @@ RAW_SCHEMAS = {
     "school_raw": SCHOOL_RAW,
     "registry_lines": REGISTRY_LINES,
     "census_grid": CENSUS_GRID,
+    "source_files": SOURCE_FILES,
 }
 
 PROVINCE = _schema("province_id bigint, province string")

@@ -19,6 +19,8 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
+from math import isfinite
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -43,14 +45,14 @@ def _column_index(letters: str) -> int:
 
 
 def _number_text(raw: str) -> str:
-    """A stored number as a spreadsheet shows it: whole numbers without a decimal part."""
+    """A stored number in its shortest decimal form, whole numbers without a decimal part."""
     try:
         value = float(raw)
     except ValueError:
         return raw
     if value.is_integer() and abs(value) < 1e15:
         return str(int(value))
-    return repr(value)
+    return format(Decimal(repr(value)), "f") if isfinite(value) else raw
 
 
 def _text_of(element) -> str:
@@ -155,7 +157,10 @@ def _decode_batches(batches: Iterator[pd.DataFrame], n_cols: int) -> Iterator[pd
 def workbook_scan(spark: SparkSession, path: str, n_cols: int = 5, glob: str = WORKBOOK_GLOB) -> DataFrame:
     """The first sheet of every workbook under ``path`` as ``(file, row_no, c0 .. c{n-1})``, all text."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
+    return decode_workbooks(files.select(F.col("path").alias("file"), "content"), n_cols)
+
+
+def decode_workbooks(files: DataFrame, n_cols: int = 5) -> DataFrame:
+    """The first sheet of every workbook in rows of ``file`` and ``content``, as in ``workbook_scan``."""
     schema = "file string, row_no bigint, " + ", ".join(f"c{i} string" for i in range(n_cols))
-    return files.select(F.col("path").alias("file"), "content").mapInPandas(
-        lambda batches: _decode_batches(batches, n_cols), schema
-    )
+    return files.select("file", "content").mapInPandas(lambda batches: _decode_batches(batches, n_cols), schema)
