@@ -36,6 +36,8 @@ class MergedWords(dict):
 
     def __init__(self, model: Model) -> None:
         self.tokenize = model.tokenize
+        #: Parts without a space before them, mostly punctuation.
+        self.others: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
         found = self[word] = self.merge(" " + word)
@@ -45,9 +47,19 @@ class MergedWords(dict):
         """The ids of a text of any kind."""
         if text[1:].isalpha():
             return self._merge_part(text)
-        parts = BYTE_LEVEL_PARTS.findall(text)
-        # a word before a comma or the like is often known already
-        return b"".join([self[part[1:]] if part[0] == " " and part[1:].isalpha() else self._merge_part(part) for part in parts])
+        found = []
+        for part in BYTE_LEVEL_PARTS.findall(text):
+            if part[0] == " " and part[1:].isalpha():  # a word before a comma or the like is often known already
+                found.append(self[part[1:]])
+            else:
+                if part not in self.others:
+                    self.others[part] = self._merge_part(part)
+                found.append(self.others[part])
+        return b"".join(found)
+
+    def clear(self) -> None:
+        super().clear()
+        self.others.clear()
 
     def _merge_part(self, part: str) -> bytes:
         if part.isascii() and part.isprintable():
@@ -93,7 +105,7 @@ class TextEncoder:
             others = [part[1:] for part in others]
         else:
             first, *others = text.split(" ")
-        if len(self.words) > MAX_CACHED_WORDS:
+        if len(self.words) + len(self.words.others) > MAX_CACHED_WORDS:
             self.words.clear()
         return self.words.merge(first) + b"".join([self.words[word] for word in others])
 
