@@ -17,7 +17,7 @@ SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 #: A-Z to a-z; all other bytes stay.
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 BASE = np.uint64(0x9E3779B97F4A7C15)
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
