@@ -88,7 +88,8 @@ def _shingled(text: Column, rule: Similarity, whole: bool) -> Column:
             parts.append(pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(ids, mask=sizes == 0), lists], ["n_shingles", "set_id", "shingles"]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("n_shingles", pa.int64()), ("set_id", pa.int64()), ("shingles", pa.list_(pa.int64()))]))
 
-    return found(text)
+    # else a filter on the set's id would be joined on, and whole sets made of all texts before that join
+    return (found.asNondeterministic() if whole else found)(text)
 
 
 def similar_groups(docs: DataFrame, rule: Similarity = Similarity(), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
