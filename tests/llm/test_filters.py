@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from regiostat.llm.licenses import scan_licenses
+from regiostat.llm.licenses import BSD_CONDITIONS, BSD_NAMES, BSD_WARRANTY, TEXTS, scan_licenses
 from regiostat.llm.quality_model import STATISTICS, document_statistics, fit_quality, score_quality
 from regiostat.llm.repetition import drop_repetitive, repetition
 from regiostat.llm.url_filter import judge_urls
@@ -102,3 +102,21 @@ def test_licences_from_notices_and_directories(files):
         key=repr,
     )
     assert scan_licenses(files.where("false")).count() == 0
+
+
+def found_licences(spark, rows):
+    return {r.row.path: r.license for r in scan_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+
+
+def test_licences_from_identifiers_headers_and_whole_texts(spark):
+    gpl = "# This program is free software; you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\nimport os"
+    own = "Copyright (c) 2020 A. Nyone\n\n"
+    texts = {path.stem: path.read_text() for path in TEXTS.glob("*.txt")}
+    wanted = {
+        "a/1.c": ("MIT", "/* SPDX-License-Identifier: MIT */\nint x;"), "a/2.c": ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"), "a/3.c": ("GPL-2.0", "// SPDX-License-Identifier: GPL-2.0-or-later\n"),
+        "a/4.c": ("MIT OR Apache-2.0", "# SPDX-License-Identifier: MIT OR Apache-2.0\n"), "a/5.py": ("GPL-2.0", gpl.format(2)), "a/6.py": ("GPL-3.0", gpl.format(3)),
+        "b2/LICENSE": ("BSD-2-Clause", own + BSD_CONDITIONS + BSD_WARRANTY), "b3/LICENSE": ("BSD-3-Clause", own + BSD_CONDITIONS + BSD_NAMES + BSD_WARRANTY), "b3/x.c": ("BSD-3-Clause", ""),
+        **{f"{name}/COPYING": (name, text) for name, text in texts.items()}, **{f"{name}/src/x.c": (name, "int x;") for name in texts},
+        "own/LICENSE": (None, "This licence lets you look at the program on days when it rains, and on no other day."),
+    }
+    assert found_licences(spark, [(path, text) for path, (_, text) in wanted.items()]) == {path: name for path, (name, _) in wanted.items()}
