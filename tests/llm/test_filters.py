@@ -120,3 +120,13 @@ def test_licences_from_identifiers_headers_and_whole_texts(spark):
         "own/LICENSE": (None, "This licence lets you look at the program on days when it rains, and on no other day."),
     }
     assert found_licences(spark, [(path, text) for path, (_, text) in wanted.items()]) == {path: name for path, (name, _) in wanted.items()}
+
+
+def test_notices_inside_longer_lines_count(spark):
+    before = made_up_text(5, 22).replace("\n", " ") + ". "
+    apache = (
+        'Copyright 2020 A. Nyone. Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.'
+        " See the License for the specific language governing permissions and limitations under the License."
+    )
+    wanted = {"a": ("MIT", before + "Released under the MIT License."), "b": ("Apache-2.0", apache), "c": ("CC-BY-NC-4.0", before * 9 + "Licensed under CC BY-NC 4.0. " + before * 9), "d": (None, before + "No license is known. " + before)}
+    assert found_licences(spark, [(path, text) for path, (_, text) in wanted.items()]) == {path: name for path, (name, _) in wanted.items()}
