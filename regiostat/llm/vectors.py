@@ -99,13 +99,15 @@ def grow(sample: np.ndarray, part: float, least: float, forest: Forest) -> list[
                 along = rows @ direction
                 middle = float(np.median(along))
                 left, right = rows[along <= middle + margin], rows[along >= middle - margin]
-                # vectors too close to each other for a split stay together
-                if max(len(left), len(right)) < 0.9 * len(rows):
+                # two sides above 0.7 take as many comparisons as the whole: vectors that close to each other stay together
+                if max(len(left), len(right)) < 0.7 * len(rows):
                     return Split(direction, middle - margin, middle + margin, grown(left), grown(right))
         count += 1
         return count - 1
 
-    return [grown(sample) for _ in range(forest.trees)]
+    first = grown(sample)
+    # a tree without splits compares all pairs already
+    return [first] if isinstance(first, int) else [first, *(grown(sample) for _ in range(forest.trees - 1))]
 
 
 def _leaves(trees: list[Split | int]) -> Callable:

@@ -10,7 +10,7 @@ from regiostat.llm import components
 from regiostat.llm.components import connected_components
 from regiostat.llm.jaccard import drop_similar, similar_groups
 from regiostat.llm.mixing import mix, share_targets, take_copies, word_count
-from regiostat.llm.vectors import Forest, link_vectors
+from regiostat.llm.vectors import Forest, Split, grow, link_vectors
 from tests.llm.conftest import frame, made_up_text
 
 
@@ -89,6 +89,24 @@ def test_vector_links_match_all_pairs(spark, monkeypatch):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def unit_rows(vectors):
+    return vectors / np.linalg.norm(vectors, axis=1)[:, None]
+
+
+def test_similar_vectors_are_not_split_without_end(spark):
+    # pairs have cosines of about 0.9: many are linked, many are not
+    rng = np.random.default_rng(8)
+    vectors = unit_rows(np.append(np.full((500, 1), 3.0), rng.normal(size=(500, 32)) / 32**0.5, axis=1))
+
+    def leaves(tree):
+        return leaves(tree.left) + leaves(tree.right) if isinstance(tree, Split) else 1
+
+    forest = Forest(leaf_rows=100)
+    assert sum(map(leaves, grow(vectors, 1.0, 0.9, forest))) <= 40
+    got = {r.vec_id: r.n_links for r in link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), forest=forest).collect()}
+    assert got == dict(enumerate((vectors @ vectors.T >= 0.9).sum(1) - 1))
+
+
 def test_mix_meets_its_targets(spark, odd_rows, no_docs):
     rng = random.Random(5)
     rows = odd_rows[:5] + [(100 + n, "w " * int(rng.lognormvariate(4, 1)), rng.choice(["a", "b", "b", "b", None])) for n in range(600)]
