@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +55,8 @@ def link_vectors(rows: DataFrame, least: float = 0.9, forest: Forest = Forest(),
     Returns a row per row: ``vec_id``, ``n_links`` (other rows linked directly)
     and ``component_id``, the smallest id reachable over links. Equal vectors
     are compared once and linked with each other. Vectors that are null,
-    empty, zero or hold a null or non-finite component link with nothing, nor
-    do vectors with another number of components than most.
+    empty, zero or hold a null or non-finite component link with nothing.
+    Vectors of different lengths are never linked; each length has its own trees.
     """
     vector = rows[vector_column].cast("array<double>")
     length = F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + x * x))
@@ -65,14 +66,14 @@ def link_vectors(rows: DataFrame, least: float = 0.9, forest: Forest = Forest(),
     ids = own.select("vec_id", "node")
     nodes = own.where("node IS NOT NULL").groupBy("node").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"))
     nodes = materialize(nodes, "vectors")
-    size = nodes.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    if size is None:
+    sizes = {size: n for size, n in nodes.groupBy(F.size("vector")).count().collect()}
+    if not sizes:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    nodes = nodes.where(F.size("vector") == size["size"])
 
-    part = min(1.0, forest.sample_rows / size["count"])
+    part = min(1.0, forest.sample_rows / sum(sizes.values()))
     sample = nodes.where(F.pmod("node", F.lit(1_000_003)) < part * 1_000_003).select("vector").toArrow()["vector"].combine_chunks()
-    trees = grow(_matrix(sample), part, least, forest)
+    samples, numbers = dict(_by_length(sample)), count()
+    trees = {size: grow(_matrix(sample.take(samples.get(size, pa.array([], pa.int64())))), part, least, forest, numbers) for size in sorted(sizes)}
     leaves = materialize(nodes.select("node", "vector").mapInArrow(_leaves(trees), LEAF_TYPE), "leaves")
     members = meeting_parts(leaves, "node").join(nodes, "node")
     found = materialize(members.groupBy("block", "first", "second").applyInArrow(_compared(least), LINK_TYPE), "links")
@@ -84,14 +85,12 @@ def link_vectors(rows: DataFrame, least: float = 0.9, forest: Forest = Forest(),
     return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id")
 
 
-def grow(sample: np.ndarray, part: float, least: float, forest: Forest) -> list[Split | int]:
-    """The trees over a sample that is ``part`` of all vectors; leaves are numbered across trees."""
+def grow(sample: np.ndarray, part: float, least: float, forest: Forest, numbers: Iterator[int]) -> list[Split | int]:
+    """The trees over a sample that is ``part`` of all vectors; each leaf takes the next of ``numbers``."""
     random = np.random.default_rng(forest.seed)
     margin = forest.spill * np.sqrt(2 * (1 - least) / max(1, sample.shape[1]))
-    count = 0
 
     def grown(rows: np.ndarray) -> Split | int:
-        nonlocal count
         if len(rows) > max(16, forest.leaf_rows * part):
             for _ in range(4):
                 direction = random.normal(size=rows.shape[1])
@@ -102,32 +101,40 @@ def grow(sample: np.ndarray, part: float, least: float, forest: Forest) -> list[
                 # two sides above 0.7 take as many comparisons as the whole: vectors that close to each other stay together
                 if max(len(left), len(right)) < 0.7 * len(rows):
                     return Split(direction, middle - margin, middle + margin, grown(left), grown(right))
-        count += 1
-        return count - 1
+        return next(numbers)
 
     first = grown(sample)
     # a tree without splits compares all pairs already
     return [first] if isinstance(first, int) else [first, *(grown(sample) for _ in range(forest.trees - 1))]
 
 
-def _leaves(trees: list[Split | int]) -> Callable:
+def _by_length(vectors: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Each length that occurs, with the places of its vectors."""
+    lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        yield int(length), pa.array(np.flatnonzero(lengths == length))
+
+
+def _leaves(trees: dict[int, list[Split | int]]) -> Callable:
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors, found = _matrix(batch["vector"]), []
-            waiting = [(tree, np.arange(len(vectors))) for tree in trees]
-            while waiting:
-                at, rows = waiting.pop()
-                if isinstance(at, int):
-                    found.append((np.full(len(rows), at), rows))
-                elif len(rows):
-                    along = vectors[rows] @ at.direction
-                    waiting += [(at.left, rows[along <= at.high]), (at.right, rows[along >= at.low])]
-            leaf, row = (np.concatenate(x) for x in zip(*found, strict=True))
-            order = np.lexsort((leaf, row))
-            leaf, row = leaf[order], row[order]
-            ends = np.searchsorted(row, np.arange(len(vectors) + 1))
-            own = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaf))
-            yield pa.RecordBatch.from_arrays([pa.array(leaf), batch["node"].take(pa.array(row)), own.take(pa.array(row))], ["block", "node", "leaves"])
+        for mixed in batches:
+            for length, places in _by_length(mixed["vector"]):
+                batch = mixed.take(places)
+                vectors, found = _matrix(batch["vector"]), []
+                waiting = [(tree, np.arange(len(vectors))) for tree in trees[length]]
+                while waiting:
+                    at, rows = waiting.pop()
+                    if isinstance(at, int):
+                        found.append((np.full(len(rows), at), rows))
+                    elif len(rows):
+                        along = vectors[rows] @ at.direction
+                        waiting += [(at.left, rows[along <= at.high]), (at.right, rows[along >= at.low])]
+                leaf, row = (np.concatenate(x) for x in zip(*found, strict=True))
+                order = np.lexsort((leaf, row))
+                leaf, row = leaf[order], row[order]
+                ends = np.searchsorted(row, np.arange(len(vectors) + 1))
+                own = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(leaf))
+                yield pa.RecordBatch.from_arrays([pa.array(leaf), batch["node"].take(pa.array(row)), own.take(pa.array(row))], ["block", "node", "leaves"])
 
     return routed
 

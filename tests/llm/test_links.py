@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import count
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -102,11 +103,20 @@ def test_similar_vectors_are_not_split_without_end(spark):
         return leaves(tree.left) + leaves(tree.right) if isinstance(tree, Split) else 1
 
     forest = Forest(leaf_rows=100)
-    assert sum(map(leaves, grow(vectors, 1.0, 0.9, forest))) <= 40
+    assert sum(map(leaves, grow(vectors, 1.0, 0.9, forest, count()))) <= 40
     got = {r.vec_id: r.n_links for r in link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>"), forest=forest).collect()}
     assert got == dict(enumerate((vectors @ vectors.T >= 0.9).sum(1) - 1))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rng = np.random.default_rng(9)
+    long, short = rng.normal(size=(30, 12)), rng.normal(size=(5, 7))
+    vectors = [*long, *short, *(short * 2), short[0] + 0.01, [3.0]]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(spark.createDataFrame([(i, list(map(float, v))) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()}
+    assert got[30] == got[35] == got[40] == (2, 30)
+    assert all(got[i] == got[i + 5] == (1, i) for i in range(31, 35)) and got[41] == (0, 41)
+
+
 def test_mix_meets_its_targets(spark, odd_rows, no_docs):
     rng = random.Random(5)
     rows = odd_rows[:5] + [(100 + n, "w " * int(rng.lognormvariate(4, 1)), rng.choice(["a", "b", "b", "b", None])) for n in range(600)]
