@@ -20,7 +20,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Newton's method stops when each source is this close to its target, as a share of it.
 TOLERANCE = 1e-3
 MAX_STEPS = 60
-#: Documents of one source and size that are ranked one by one; larger groups are cut by their hash alone.
+#: Documents of one source and size that are ranked one by one; of larger groups, only those whose hashes start alike.
 MAX_RANKED = 10_000
 
 
@@ -57,21 +57,31 @@ def mix(docs: DataFrame, targets: DataFrame, size: Column, source: Column, key:
 
     ``targets`` has a row per source: ``source``, ``source_size`` (its words)
     and ``target``. ``size``, ``source`` and ``key`` are columns of ``docs``;
-    ``key`` settles which of equally large documents get a copy more, so reruns
-    agree, and rows with the same key and size are taken equally often.
+    a hash of ``key`` and the row settles which of equally large documents get
+    a copy more, so reruns agree. Of rows that are equal in all columns, just as
+    many get one as are needed.
 
     Returns ``row`` (the document's own columns, as a struct), ``size``,
     ``source`` and ``copies``. A null source is a source like any other;
     documents without words are never taken.
     """
-    own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), size.alias("size"), source.alias("source"), F.xxhash64(key).alias("key"))
+    # maps have no hash of their own
+    told_apart = [F.to_json(F.struct(docs[c])) if "map<" in kind else docs[c] for c, kind in docs.dtypes]
+    own = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"), size.alias("size"), source.alias("source"), F.xxhash64(key, *told_apart).alias("key"))
     sized = materialize(own.select("source", "size", "key").where("size > 0"), "sizes")
     classes = materialize(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "sizes")
     copies = materialize(_copies(classes, _tilts(classes, targets, max_copies), max_copies), "copies")
     cut = materialize(_cutoffs(sized, copies), "copies")
     taken = F.col("base") + F.when(F.col("key") <= F.col("cutoff"), 1).otherwise(0)
     joined = on_source(own, broadcast_if_small(cut), "left", "size")
-    return joined.select("row", "size", "source", F.coalesce(taken, F.lit(0)).cast("int").alias("copies"))
+    parted = F.coalesce((F.col("key") == F.col("cutoff")) & (F.col("needed") < F.col("equal")), F.lit(False))
+    mixed = joined.where(~parted).select("row", "size", "source", F.coalesce(taken, F.lit(0)).cast("int").alias("copies"))
+    if cut.where("needed < equal").isEmpty():
+        return mixed
+    # equal rows cannot be told apart, so they are counted and dealt out again
+    rows = joined.where(parted).groupBy("source", "size", "key").agg(*[F.first(name).alias(name) for name in ("row", "base", "needed", "equal")])
+    rows = rows.withColumn("place", F.explode(F.sequence(F.lit(1).cast("long"), "equal")))
+    return mixed.union(rows.select("row", "size", "source", (F.col("base") + F.when(F.col("place") <= F.col("needed"), 1).otherwise(0)).cast("int")))
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
@@ -168,15 +178,24 @@ def _copies(classes: DataFrame, tilts: DataFrame, max_copies: int) -> DataFrame:
 def _cutoffs(sized: DataFrame, copies: DataFrame) -> DataFrame:
     """Per source and size, the hash up to which a document gets a copy more than ``base``.
 
-    In groups of up to ``MAX_RANKED`` documents it is the hash of the last one
-    that does. Hashes spread evenly, so in a larger group that share of their
-    range holds that share of its documents, and no task has to sort it.
+    It is the hash of the last one that does. ``equal`` documents have that
+    hash, of which ``needed`` get the copy. Groups of more than ``MAX_RANKED``
+    documents are first counted by the leading bits of their hashes, and only
+    documents with the bits at which the wanted number is reached are ranked.
     """
-    few = copies.where(f"extra > 0 AND n <= {MAX_RANKED}")
-    # dealt out anew, so that Spark may split a frequent size before the join
-    ranked = on_source(sized, few, "inner", "size").repartition("source", "size")
-    place = F.row_number().over(Window.partitionBy("source", "size").orderBy("key"))
-    last = ranked.withColumn("place", place).where("place = extra").select("source", "size", F.col("key").alias("last"))
-    span = F.when(F.col("extra") > 0, (F.col("extra") / F.col("n") * 2.0**64 - 2.0**63).cast("long"))
-    exact = on_source(copies, last, "left", "size")
-    return exact.select("source", "size", "base", F.coalesce("last", F.when(F.col("n") > MAX_RANKED, span)).alias("cutoff"))
+    bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / MAX_RANKED))).cast("int")
+    wanted = copies.where("extra > 0").select("source", "size", "extra", bits.alias("bits"))
+    start = F.when(F.col("bits") > 0, F.expr("shiftright(key, 64 - bits)")).otherwise(F.lit(0))
+    large = on_source(sized, wanted.where("bits > 0"), "inner", "size").groupBy("source", "size", "extra", "bits", start.alias("start")).agg(F.count("*").alias("equal"))
+    reached = _reached(large, "start").select("source", "size", F.col("needed").alias("extra"), "bits", F.col("start").alias("wanted"))
+    reached = materialize(wanted.where("bits = 0").withColumn("wanted", F.lit(0).cast("long")).union(reached.select("source", "size", "extra", "bits", "wanted")), "copies")
+    ranked = on_source(sized, broadcast_if_small(reached), "inner", "size").where(start == F.col("wanted"))
+    last = _reached(ranked.groupBy("source", "size", "extra", "key").agg(F.count("*").alias("equal")), "key")
+    return on_source(copies, last.select("source", "size", F.col("key").alias("cutoff"), "needed", "equal"), "left", "size").select("source", "size", "base", "cutoff", "needed", "equal")
+
+
+def _reached(counts: DataFrame, order: str) -> DataFrame:
+    """The row of each source and size at which the running sum of ``equal`` reaches ``extra``, and how many are ``needed`` of it."""
+    up = Window.partitionBy("source", "size").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    needed = F.col("extra") - F.sum("equal").over(up) + F.col("equal")
+    return counts.withColumn("needed", needed).where("needed BETWEEN 1 AND equal")

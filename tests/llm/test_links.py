@@ -7,7 +7,7 @@ from itertools import count
 import numpy as np
 from pyspark.sql import functions as F
 
-from regiostat.llm import components
+from regiostat.llm import components, mixing
 from regiostat.llm.components import connected_components
 from regiostat.llm.jaccard import drop_similar, similar_groups
 from regiostat.llm.mixing import mix, share_targets, take_copies, word_count
@@ -136,3 +136,13 @@ def test_mix_meets_its_targets(spark, odd_rows, no_docs):
     assert again.columns == docs.columns and again.count() == mixed.agg(F.sum("copies")).first()[0]
     none = no_docs.groupBy("source").agg(F.sum("size").alias("source_size")).withColumn("weight", F.lit(1))
     assert mix(no_docs, share_targets(none, 1.5), size=word_count(no_docs["text"]), source=no_docs["source"], key=no_docs["doc_id"]).count() == 0
+
+
+def test_large_groups_of_one_size_meet_the_target_exactly(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_RANKED", 50)
+    rows = [(None, "w w w w", "a")] * 400 + [(7, f"w w w {n}", "a") for n in range(300)] + [(n, "w w w w", "b") for n in range(501)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = spark.createDataFrame([("a", 2800, 4200.0), ("b", 2004, 1000.0)], "source string, source_size long, target double")
+    mixed = mix(docs, targets, size=word_count(docs["text"]), source=docs["source"], key=docs["doc_id"]).collect()
+    assert sorted((r.row.doc_id or 0, r.row.text, r.source) for r in mixed) == sorted((i or 0, text, source) for i, text, source in rows)
+    assert {name: sum(r.copies * r.size for r in mixed if r.source == name) for name in "ab"} == {"a": 4200, "b": 1000}
