@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regiostat.llm.fill_in_middle import fill_in_middle, restore
 from regiostat.llm.jaccard import similar_groups
+from regiostat.llm.language import fit_languages, identify_language
 from regiostat.llm.mixing import mix, on_source, share_targets, word_count
 from regiostat.llm.packing import pack_documents
 from regiostat.llm.quality_model import QualityModel, document_statistics, fit_quality, score_quality
+from regiostat.llm.ranked_search import best_documents
 from regiostat.llm.repetition import repetition
 from regiostat.llm.token_counts import count_tokens
 from regiostat.llm.token_store import read_tokens, write_tokens
@@ -124,3 +127,26 @@ def near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links between near-duplicate embeddings, and the one of each group that is kept."""
     linked = link_vectors(table(spark, root, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find items that leaked into the corpus."""
+    found = best_documents(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return found.select("item_id", F.col("rank").cast("int"), "doc_id", "score")
+
+
+def middle_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle text and of the document restored from it."""
+    made = fill_in_middle(table(spark, root, "documents"))
+    restored = restore(F.col("output"), F.col("form"))
+    digests = [F.sha2(text.cast("binary"), 256).alias(name) for text, name in ((F.col("output"), "output_sha256"), (restored, "restored_sha256"))]
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
+
+
+def languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = table(spark, root, "documents")
+    tested = F.coalesce(F.crc32(docs["doc_id"].cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = fit_languages(docs.where(~tested).select(docs["doc_id"].alias("key"), "text", "lang"))
+    found = docs.select("doc_id", tested.alias("held_out"), identify_language(docs["text"], model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")

@@ -31,6 +31,29 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
         first = last
 
 
+def parts_within(texts: pa.Array, gap: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, TextBytes]]:
+    """Texts in parts of about ``size`` bytes, longer ones cut before a byte that ``gap`` marks.
+
+    Each part comes with the number of its first text. The parts of one long
+    text share that number, so counts of words over them add up.
+    """
+    first = 0
+    for part in slices(texts, size):
+        whole = TextBytes.of(part)
+        if len(part) > 1 or len(whole.data) <= 2 * size:
+            yield first, whole
+        else:
+            start = 0
+            while start < len(whole.data):
+                stop = start + size
+                while stop < len(whole.data) and not (found := gap[whole.data[stop : stop + size]]).any():
+                    stop += size
+                stop = stop + int(found.argmax()) if stop < len(whole.data) else len(whole.data)
+                yield first, TextBytes(whole.data[start:stop], np.array([0, stop - start]))
+                start = stop
+        first += len(part)
+
+
 @dataclass(frozen=True)
 class TextBytes:
     """The bytes of some texts one after another; text ``i`` spans ``ends[i]`` to ``ends[i + 1]``."""
