@@ -42,6 +42,11 @@ def trim_spaces(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"\A\p{Zs}+|\p{Zs}+\z", "")
 
 
+def plain_name(c: Column | str) -> Column:
+    """A name without what spellings of it differ in most: case, accents (``ñ`` stays) and spaces around it."""
+    return trim_spaces(F.translate(F.upper(_col(c)), "ÁÉÍÓÚÄÜ", "AEIOUAU"))
+
+
 def is_blank(c: Column | str) -> Column:
     """True for NULL, empty or all-space text; any other text, ``0`` included, is not blank."""
     c = _col(c)

@@ -24,6 +24,7 @@ from regiostat.operators.joins import (
 )
 from regiostat.operators.keys import duplicate_keys, orphan_keys
 from regiostat.operators.ordering import bottom_k, sort_rows, top_k
+from regiostat.operators.ranges import running_totals, weighted_quantiles
 from regiostat.operators.reshape import union_all, unpivot_flags, unpivot_pairs
 from regiostat.operators.sections import data_line, flatten_sections, section_rows
 from regiostat.operators.windows import argmax_with_ties, rank_groups
@@ -48,10 +49,12 @@ __all__ = [
     "project_rename",
     "rank_groups",
     "recode",
+    "running_totals",
     "sort_rows",
     "sum_where",
     "top_k",
     "union_all",
     "unpivot_flags",
     "unpivot_pairs",
+    "weighted_quantiles",
 ]

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiostat.operators.ranges import running_totals
+
 
 def _running(partition: Sequence[str], order: Sequence[str]):
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -28,10 +30,11 @@ def argmax_with_ties(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
 
 
 def rank_groups(df: DataFrame, key: str, statistic: str, alias: str = "position") -> DataFrame:
-    """1-based position of each row by ``statistic`` ascending, ties broken by ``key``.
+    """1-based position of each category by ``statistic`` ascending, NULLs last, ties broken by ``key``.
 
-    The window has no partition, so all rows meet in one task: apply it only to
-    a table with one row per category (such as one row per province).
+    ``df`` has a row per category. Positions come from running counts over
+    ranges of the order, so there may be any number of categories.
     """
-    w = Window.orderBy(F.col(statistic).asc_nulls_last(), F.col(key).asc_nulls_last())
-    return df.withColumn(alias, F.row_number().over(w).cast("long"))
+    order = [F.col(statistic).asc_nulls_last(), F.col(key).asc_nulls_last()]
+    ranked = running_totals(df.withColumn("_one", F.lit(1).cast("long")), [], order, ["_one"])
+    return ranked.withColumn(alias, F.col("_one_upto").cast("long")).select(*df.columns, alias)

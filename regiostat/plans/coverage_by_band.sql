@@ -116,10 +116,10 @@ population_build AS (
 ),
 pop_bands AS (
   SELECT department_id,
-         coalesce(sum(CASE WHEN age BETWEEN 2 AND 5 THEN people END), 0) AS kindergarten_population,
-         coalesce(sum(CASE WHEN age BETWEEN 6 AND 11 THEN people END), 0) AS primary_population,
-         coalesce(sum(CASE WHEN age BETWEEN 12 AND 17 THEN people END), 0) AS secondary_population,
-         coalesce(sum(CASE WHEN age BETWEEN 18 AND 21 THEN people END), 0) AS tertiary_population
+         sum(CASE WHEN age BETWEEN 2 AND 5 THEN people ELSE 0 END) AS kindergarten_population,
+         sum(CASE WHEN age BETWEEN 6 AND 11 THEN people ELSE 0 END) AS primary_population,
+         sum(CASE WHEN age BETWEEN 12 AND 17 THEN people ELSE 0 END) AS secondary_population,
+         sum(CASE WHEN age BETWEEN 18 AND 21 THEN people ELSE 0 END) AS tertiary_population
   FROM population_build GROUP BY department_id
 ),
 education_coverage AS (
@@ -131,6 +131,7 @@ education_coverage AS (
   FROM catalogue c
   JOIN offer o ON c.department_id = o.department_id
   JOIN pop_bands p ON c.department_id = p.department_id
+  WHERE p.kindergarten_population IS NOT NULL
 )
 SELECT province, department, 'kindergarten' AS band, kindergarten_population AS population, kindergarten_offerings AS offerings FROM education_coverage
 UNION ALL SELECT province, department, 'primary', primary_population, primary_offerings FROM education_coverage

@@ -19,10 +19,14 @@ employment_year AS (
 dept_jobs AS (
   SELECT department_id, sum(jobs) AS department_jobs FROM employment_year GROUP BY department_id
 ),
+province_total AS (
+  SELECT b.province_id, sum(d.department_jobs) AS total
+  FROM department_build b JOIN dept_jobs d ON b.department_id = d.department_id
+  GROUP BY b.province_id
+),
 province_avg AS (
-  SELECT c.province_id, sum(d.department_jobs) AS total, count(*) AS members
-  FROM catalogue c LEFT JOIN dept_jobs d ON c.department_id = d.department_id
-  GROUP BY c.province_id
+  SELECT t.province_id, t.total, (SELECT count(*) FROM catalogue c WHERE c.province_id = t.province_id) AS members
+  FROM province_total t
 ),
 kept AS (
   SELECT c.department_id, c.province, c.department

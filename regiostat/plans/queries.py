@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regiostat.config import ModelConfig
-from regiostat.plans import checks, reports, suite
+from regiostat.plans import checks, editions, industries, reports, suite
 from regiostat.plans.model import (
     Model,
     build_activity,
@@ -212,6 +212,40 @@ def activity_specialisation(spark: SparkSession, root: str) -> DataFrame:
     return reports.activity_specialisation(_model(spark, root).employment)
 
 
+def school_demand(spark: SparkSession, root: str) -> DataFrame:
+    return reports.school_demand(_model(spark, root))
+
+
+def jobs_concentration(spark: SparkSession, root: str) -> DataFrame:
+    return industries.jobs_concentration(_model(spark, root).employment)
+
+
+def workplace_sizes(spark: SparkSession, root: str) -> DataFrame:
+    return industries.workplace_sizes(_model(spark, root).employment)
+
+
+def economic_complexity(spark: SparkSession, root: str) -> DataFrame:
+    return industries.economic_complexity(_model(spark, root).employment)
+
+
+def shift_share(spark: SparkSession, root: str) -> DataFrame:
+    return industries.shift_share(_raw(spark, root).employment_raw)
+
+
+def school_history(spark: SparkSession, root: str) -> DataFrame:
+    return editions.school_history(read_table(spark, root, "registry_editions"))
+
+
+def department_by_locality(spark: SparkSession, root: str) -> DataFrame:
+    """Departments of schools that name none, by the votes of their locality's schools."""
+    return editions.department_by_locality(read_table(spark, root, "registry_editions"), _model(spark, root).catalogue)
+
+
+def locality_vote_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How often those votes are right about schools whose department is known."""
+    return editions.locality_vote_accuracy(read_table(spark, root, "registry_editions"), _model(spark, root).catalogue)
+
+
 def report_suite(spark: SparkSession, root: str) -> DataFrame:
     """Every report over one shared, checkpointed model build."""
     return suite.report_suite(_model(spark, root))

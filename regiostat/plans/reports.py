@@ -65,7 +65,10 @@ def department_offerings(model: Model, config: ModelConfig = ModelConfig()) -> D
 
 
 def department_band_population(model: Model, config: ModelConfig = ModelConfig()) -> DataFrame:
-    """Per department id, the population of each band's ages (0 for an empty band)."""
+    """Per department id, the population of each band's ages, 0 for an empty band.
+
+    A band is NULL only if all the department's rows lie in it with NULL people.
+    """
     return model.population.groupBy("department_id").agg(
         *[band_sum("age", "people", b.lo, b.hi).alias(f"{b.name}_population") for b in config.bands]
     )
@@ -76,7 +79,7 @@ def education_coverage(model: Model, config: ModelConfig = ModelConfig()) -> Dat
 
     Offerings count combinations, not schools: a school offering two levels of
     one band counts twice, and a school listed twice counts twice. Departments
-    without offerings or without census rows are left out.
+    without offerings or without a population of the first band are left out.
     """
     cols = ["province", "department"]
     for b in config.bands:
@@ -85,6 +88,7 @@ def education_coverage(model: Model, config: ModelConfig = ModelConfig()) -> Dat
         catalogue(model)
         .join(department_offerings(model, config), "department_id", "inner")
         .join(department_band_population(model, config), "department_id", "inner")
+        .where(F.col(f"{config.bands[0].name}_population").isNotNull())
         .select(*[F.col(c).cast("long").alias(c) if c not in ("province", "department") else c for c in cols])
     )
     first = f"{config.bands[0].name}_offerings"
@@ -160,8 +164,10 @@ def _department_profile_rows(model: Model, config: ModelConfig) -> DataFrame:
 def _leading_activities(model: Model, code_text) -> DataFrame:
     by_code = model.employment.groupBy("department_id", "activity_code").agg(F.sum("jobs").alias("jobs"))
     totals = by_code.groupBy("department_id").agg(F.sum("jobs").alias("department_jobs"))
-    members = catalogue(model).join(totals, "department_id", "left")
-    kept = above_group_average(members, ["province_id"], "department_jobs")
+    # over department rows alone: a province with several spellings has several catalogue rows per department
+    in_province = model.department.join(totals, "department_id").groupBy("province_id").agg(F.sum("department_jobs").alias("province_jobs"))
+    members = catalogue(model).join(totals, "department_id", "left").join(in_province, "province_id", "left")
+    kept = above_group_average(members, ["province_id"], "department_jobs", total="province_jobs")
     leaders = argmax_with_ties(by_code, ["department_id"], "jobs")
     out = kept.join(leaders, "department_id", "inner").select(
         "province",
@@ -303,14 +309,44 @@ def education_gap(model: Model, config: ModelConfig = ModelConfig()) -> DataFram
     does for as many people. Both figures are NULL where there is nothing to
     divide by.
     """
-    rows = coverage_by_band(model, config)
+    rows = materialize(coverage_by_band(model, config), "coverage")
     counted = F.when(F.col("population").isNotNull(), F.col("offerings"))
-    nation = Window.partitionBy("band")  # one row per department
-    rate = F.try_divide(F.sum(counted).over(nation).cast("double"), F.sum("population").over(nation))
-    expected = rows.withColumn("expected", F.col("population") * rate)
+    rates = rows.groupBy("band").agg(F.try_divide(F.sum(counted).cast("double"), F.sum("population")).alias("_rate"))  # a row per band
+    expected = rows.join(F.broadcast(rates), "band").select(*rows.columns, (F.col("population") * F.col("_rate")).alias("expected"))
     return expected.withColumn("relative", F.try_divide(F.col("offerings").cast("double"), F.col("expected")))
 
 
+def school_demand(model: Model, config: ModelConfig = ModelConfig()) -> DataFrame:
+    """Each department's population of school age in the years to come, and the offerings to match.
+
+    Everyone grows a year older each year; deaths, moves and children yet
+    unborn are left out, so a band is projected as many years ahead as its
+    first age. ``needed`` keeps today's offerings per head.
+    """
+    oldest = max(band.hi for band in config.bands)
+    of_age = [F.coalesce(F.sum(F.when(F.col("age") == age, F.col("people"))), F.lit(0)).alias(f"_age_{age}") for age in range(oldest + 1)]
+    people = model.population.where(F.col("department_id").isNotNull()).groupBy("department_id").agg(*of_age)
+
+    def in_band(band, years: int):
+        return sum((F.col(f"_age_{age - years}") for age in range(band.lo, band.hi + 1)), F.lit(0).cast("long"))
+
+    ahead = F.array(
+        *[
+            F.struct(
+                F.lit(band.name).alias("band"),
+                F.lit(years).cast("long").alias("years_ahead"),
+                in_band(band, 0).alias("population"),
+                in_band(band, years).alias("expected"),
+                F.coalesce(f"{band.name}_offerings", F.lit(0)).cast("long").alias("offerings"),
+            )
+            for band in config.bands
+            for years in range(1, band.lo + 1)
+        ]
+    )
+    rows = people.join(department_offerings(model, config), "department_id", "left").select("department_id", F.inline(ahead))
+    return rows.withColumn("needed", F.try_divide(F.col("offerings").cast("double") * F.col("expected"), F.col("population")))
+
+
 def employment_trend(employment_raw: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
     """Jobs, women's share of them and the change on the calendar year before, per department and year.
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regiostat.session import materialize, materialize_dimension
+from regiostat.sources.records import csv_records
+from regiostat.sources.registry import csv_fields, strip_carriage_return
 
 # Texts read as missing values, as spreadsheet and CSV exports write them.
 DEFAULT_NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "#N/A")
@@ -69,7 +71,7 @@ def csv_scan(
     )
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
+def text_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     """Every line of the text files under ``path`` as ``(file, line_no, line)``, numbered from 1 per file.
 
     The files are scanned once, and each line is written with its split and a
@@ -79,9 +81,12 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     table, so the numbers hold even if the session would split the files
     differently later. Only the table of splits (one row per split) is
     aggregated, and broadcast if it is small; the lines are never gathered.
+
+    Lines end in a line feed, a carriage return or both, or only in ``line_end``.
     """
+    reader = spark.read.option("lineSep", line_end) if line_end else spark.read
     scanned = materialize(
-        spark.read.text(path).select(
+        reader.text(path).select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("_block"),
             F.monotonically_increasing_id().alias("_seq"),
@@ -110,20 +115,13 @@ def csv_scan_preamble(
 ) -> DataFrame:
     """Reads CSV files that start with ``skip`` preamble lines and a header line.
 
-    Records are parsed by position against ``schema`` with Spark's CSV parser.
-    Records must not contain line breaks inside quoted fields.
+    Records are parsed by position against ``schema``. Quoted fields may hold
+    line breaks, and a large file is still read by many tasks.
     """
-    lines = text_lines(spark, path).where(F.col("line_no") > skip + 1)
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    options = {k: v for k, v in _CSV_OPTIONS.items() if k != "header"}
-    parsed = lines.select(F.from_csv(F.col("line"), text_schema.simpleString(), options).alias("_r"))
-    tokens = list(null_tokens)
-    return parsed.select(
-        *[
-            F.when(~F.col(f"_r.{f.name}").isin(*tokens), F.col(f"_r.{f.name}")).cast(f.dataType).alias(f.name)
-            for f in schema.fields
-        ]
-    )
+    lines = csv_records(text_lines(spark, path, "\n"), skip).select("line_no", strip_carriage_return("line").alias("line"))
+    records = lines.where((F.col("line_no") > skip + 1) & (F.col("line") != "")).select(csv_fields("line").alias("_fields"))
+    text = records.select(*[F.get("_fields", F.lit(i)).alias(f.name) for i, f in enumerate(schema.fields)])
+    return text.select(*[F.when(~F.col(f.name).isin(*null_tokens), F.col(f.name)).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def csv_sink(tables: Mapping[str, DataFrame], directory: str) -> dict[str, str]:

@@ -1,76 +1,39 @@
-"""The published files as rows of bytes, each decoded in the task that holds its row.
+"""The published files as rows of bytes.
 
 A table of published files has a row per file: its name, its kind and its
-content. A file is one value, so it is decoded by one task; its records leave
-the decoder in batches and are spread as soon as they are written.
+content. A CSV file is cut into pieces by the task that holds it and parsed by
+many; a workbook, which cannot be cut, is decoded by one.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiostat.config import REGISTRY_COLUMNS, ModelConfig
+from regiostat.config import ModelConfig
 from regiostat.session import materialize
 from regiostat.sources.raw_files import ACTIVITY_COLUMNS, EMPLOYMENT_COLUMNS
-from regiostat.sources.schemas import ACTIVITY_RAW, EMPLOYMENT_RAW, LEVEL_FLAGS
+from regiostat.sources.records import content_lines, csv_records
+from regiostat.sources.registry import labelled_records, parse_registry
+from regiostat.sources.schemas import ACTIVITY_RAW, EMPLOYMENT_RAW
 from regiostat.sources.tables import RawInputs
 from regiostat.sources.workbook import decode_workbooks
 
-_BATCH_RECORDS = 10_000
-
-
-def csv_records(content: bytes, labels: Sequence[str], skip: int = 0) -> Iterator[list]:
-    """The records of a CSV file as the line they start on and the fields under ``labels``.
-
-    After ``skip`` lines comes the header; a repeated label means its first
-    column, a label it lacks gives None. Quoted fields may hold line breaks,
-    which count as lines. Empty fields are None, and empty lines no records.
-    """
-    lines = io.StringIO(content.decode("utf-8-sig"), newline="\n")
-    for _ in islice(lines, skip):
-        pass
-    csv.field_size_limit(sys.maxsize)
-    reader = csv.reader(lines)
-    header = next(reader, [])
-    columns = [header.index(label) if label in header else None for label in labels]
-    start = reader.line_num
-    for fields in reader:
-        if fields:
-            yield [skip + start + 1, *[fields[i] or None if i is not None and i < len(fields) else None for i in columns]]
-        start = reader.line_num
-
 
 def _of_kind(files: DataFrame, kind: str) -> DataFrame:
     return files.where((F.col("kind") == kind) & F.col("content").isNotNull()).select("file", "content")
 
 
-def _read_csv(files: DataFrame, kind: str, columns: Sequence[tuple[str, str]], skip: int = 0) -> DataFrame:
+def _read_csv(files: DataFrame, kind: str, columns: Sequence[tuple[str, str]]) -> DataFrame:
     """All records of the CSV files of one kind, as text under our column names."""
-    labels, names = [label for label, _ in columns], ["file", "line_no", *[name for _, name in columns]]
-
-    def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for file, content in zip(batch["file"], batch["content"], strict=True):
-                records = csv_records(bytes(content), labels, skip)
-                while some := [[file, *record] for record in islice(records, _BATCH_RECORDS)]:
-                    yield pd.DataFrame(some, columns=names)
-
-    schema = "file string, line_no bigint, " + ", ".join(f"`{name}` string" for name in names[2:])
-    return _of_kind(files, kind).mapInPandas(decoded, schema)
+    return labelled_records(csv_records(content_lines(_of_kind(files, kind))), columns)
 
 
 def read_registry_contents(files: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
     """School records of the registry files, with the columns that ``parse_registry`` gives."""
-    levels = [(level.label, flag) for level, flag in zip(config.levels, LEVEL_FLAGS)]
-    return _read_csv(files, "schools", [*REGISTRY_COLUMNS, *levels], config.registry_preamble)
+    return parse_registry(csv_records(content_lines(_of_kind(files, "schools")), config.registry_preamble), config)
 
 
 def read_census_contents(files: DataFrame) -> DataFrame:

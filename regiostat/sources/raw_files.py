@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from regiostat.config import ModelConfig
 from regiostat.operators.filters import project_rename
 from regiostat.sources.csv_files import csv_scan, text_lines
+from regiostat.sources.records import csv_records
 from regiostat.sources.registry import parse_registry
 from regiostat.sources.schemas import ACTIVITY_RAW, EMPLOYMENT_RAW
 from regiostat.sources.tables import RawInputs
@@ -60,7 +61,7 @@ def read_activity_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def read_registry_files(spark: SparkSession, path: str, config: ModelConfig = ModelConfig()) -> DataFrame:
     """School registry records from raw registry CSV files, each with its preamble and header."""
-    return parse_registry(text_lines(spark, path), config)
+    return parse_registry(csv_records(text_lines(spark, path, "\n"), config.registry_preamble), config)
 
 
 def read_raw_files(
@@ -78,7 +79,7 @@ def read_raw_files(
         "",
         employment_raw=read_employment_csv(spark, employment),
         activity_raw=read_activity_csv(spark, activity),
-        school_raw=parse_registry(lines, config).drop("file", "line_no"),
+        school_raw=read_registry_files(spark, registry, config).drop("file", "line_no"),
         registry_lines=lines,
         census_grid=workbook_scan(spark, census),
     )

@@ -12,6 +12,8 @@ when their count allows, so the records themselves are never shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,26 +57,19 @@ def parse_registry(lines: DataFrame, config: ModelConfig = ModelConfig()) -> Dat
 
     Output: ``file, line_no, school_id .. email, level_1 .. level_7``, all text.
     """
-    header_no = config.registry_preamble + 1
-    text = lines.select(
-        "file",
-        "line_no",
-        strip_carriage_return("line").alias("line"),
-    )
-    labels = [label for label, _ in REGISTRY_COLUMNS] + [lv.label for lv in config.levels]
-    names = [name for _, name in REGISTRY_COLUMNS] + list(LEVEL_FLAGS[: len(config.levels)])
-    headers = text.where(F.col("line_no") == header_no).select(
-        "file", csv_fields("line").alias("_labels")
-    ).select(
-        "file",
-        *[F.array_position("_labels", F.lit(label)).alias(f"_pos_{name}") for label, name in zip(labels, names)],
-    )
-    records = text.where((F.col("line_no") > header_no) & (F.col("line") != "")).select(
-        "file", "line_no", csv_fields("line").alias("_fields")
-    )
-    joined = records.join(materialize_dimension(headers), "file", "inner")
-    return joined.select(
-        "file",
-        "line_no",
-        *[F.get(F.col("_fields"), F.col(f"_pos_{name}") - 1).alias(name) for name in names],
-    )
+    columns = [*REGISTRY_COLUMNS, *[(level.label, flag) for level, flag in zip(config.levels, LEVEL_FLAGS)]]
+    return labelled_records(lines, columns, config.registry_preamble)
+
+
+def labelled_records(records: DataFrame, columns: Sequence[tuple[str, str]], skip: int = 0) -> DataFrame:
+    """The fields of CSV records ``(file, line_no, line)`` under the names that ``columns`` gives to header labels.
+
+    The header is line ``skip + 1`` of each file. A repeated label means its
+    first column, and a label that a file lacks gives NULL. Empty lines are no records.
+    """
+    text = records.select("file", "line_no", strip_carriage_return("line").alias("line"))
+    headers = text.where(F.col("line_no") == skip + 1).select("file", csv_fields("line").alias("_labels"))
+    places = headers.select("file", *[F.array_position("_labels", F.lit(label)).alias(f"_pos_{name}") for label, name in columns])
+    filled = text.where((F.col("line_no") > skip + 1) & (F.col("line") != ""))
+    joined = filled.select("file", "line_no", csv_fields("line").alias("_fields")).join(materialize_dimension(places), "file", "inner")
+    return joined.select("file", "line_no", *[F.get("_fields", F.col(f"_pos_{name}") - 1).alias(name) for _, name in columns])

@@ -27,6 +27,9 @@ SCHOOL_RAW = _schema(
 )
 REGISTRY_LINES = _schema("file string, line_no bigint, line string")
 CENSUS_GRID = _schema("file string, row_no bigint, c0 string, c1 string, c2 string, c3 string, c4 string")
+REGISTRY_EDITIONS = T.StructType(
+    [T.StructField("edition", T.LongType()), *SCHOOL_RAW.fields[: -len(LEVEL_FLAGS)], T.StructField("levels", T.ArrayType(T.LongType()))]
+)
 SOURCE_FILES = _schema("file string, kind string, content binary")
 
 RAW_SCHEMAS = {
@@ -35,6 +38,7 @@ RAW_SCHEMAS = {
     "school_raw": SCHOOL_RAW,
     "registry_lines": REGISTRY_LINES,
     "census_grid": CENSUS_GRID,
+    "registry_editions": REGISTRY_EDITIONS,
     "source_files": SOURCE_FILES,
 }
 

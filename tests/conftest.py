@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ("employment_raw", "activity_raw", "school_raw", "registry_lines", "census_grid")
+RAW_TABLES = ("employment_raw", "activity_raw", "school_raw", "registry_lines", "registry_editions", "census_grid")
 
 
 @pytest.fixture(scope="session")
