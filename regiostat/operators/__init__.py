@@ -27,6 +27,7 @@ from regiostat.operators.ordering import bottom_k, sort_rows, top_k
 from regiostat.operators.ranges import running_totals, weighted_quantiles
 from regiostat.operators.reshape import union_all, unpivot_flags, unpivot_pairs
 from regiostat.operators.sections import data_line, flatten_sections, section_rows
+from regiostat.operators.similar_names import closest_names
 from regiostat.operators.windows import argmax_with_ties, rank_groups
 
 __all__ = [
@@ -36,6 +37,7 @@ __all__ = [
     "bottom_k",
     "box_outliers",
     "box_stats",
+    "closest_names",
     "duplicate_keys",
     "fill_from_overrides",
     "data_line",

@@ -11,14 +11,16 @@ block prints, so misparsed blocks and dropped lines show.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.config import ModelConfig
-from regiostat.functions.text import is_blank, parse_integer, trim_spaces
+from regiostat.functions.text import parse_integer, plain_name
 from regiostat.operators.keys import duplicate_keys, orphan_keys
 from regiostat.operators.sections import data_line, section_rows
+from regiostat.operators.similar_names import closest_names
 from regiostat.plans.model import Model, resolve_school_departments, school_name_entries
+from regiostat.session import materialize
 
 
 def department_duplicate_ids(model: Model) -> DataFrame:
@@ -149,20 +151,12 @@ def department_suggestions(staged: DataFrame, model: Model, config: ModelConfig
     departments at the smallest distance are listed. A spelling without any
     candidate, or with a blank department, has one row without a suggestion.
     """
-
-    def plain(name: str) -> Column:
-        return trim_spaces(F.translate(F.upper(name), "ÁÉÍÓÚÄÜ", "AEIOUAU"))
-
-    spellings = school_unresolved(staged, model, config).select("province", "department", "schools", plain("province").alias("place"))
+    spellings = school_unresolved(staged, model, config).select("province", "department", "schools", plain_name("province").alias("_place"), plain_name("department").alias("_name"))
+    spellings = materialize(spellings, "spellings")
     entries = school_name_entries(model.catalogue, config).select(
-        "department_id", F.col("department").alias("candidate"), plain("province").alias("entry_place")
-    )
-    near = spellings.join(entries.distinct(), (F.col("place") == F.col("entry_place")) & ~is_blank("department"), "left")
-    measured = near.withColumn("distance", F.levenshtein(plain("department"), plain("candidate")).cast("long"))
-    closest = F.min("distance").over(Window.partitionBy("province", "department"))  # one row per department of the province
-    return (
-        measured.withColumn("closest", closest)
-        .where(F.col("distance").eqNullSafe(F.col("closest")))
-        .select("province", "department", "schools", "department_id", "candidate", "distance")
-        .distinct()
+        "department_id", F.col("department").alias("candidate"), plain_name("province").alias("_place"), plain_name("department").alias("_name")
     )
+    entries = materialize(entries.distinct(), "entries")
+    found = closest_names(spellings.where(F.col("_name") != ""), entries, "_place", "_name")
+    matches = found.join(entries.withColumnRenamed("_name", "match"), ["_place", "match"]).select("_place", "_name", "department_id", "candidate", "distance")
+    return spellings.join(matches, ["_place", "_name"], "left").select("province", "department", "schools", "department_id", "candidate", "distance").distinct()

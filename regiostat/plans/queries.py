@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from regiostat.config import ModelConfig
-from regiostat.plans import checks, editions, industries, reports, suite
+from regiostat.plans import checks, editions, industries, publishing, reports, suite
 from regiostat.plans.model import (
     Model,
     build_activity,
@@ -137,6 +137,12 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return suite.round_trip_model(spark, _model(spark, root), fresh_folder(spark, "model"))
 
 
+def model_update(spark: SparkSession, root: str) -> DataFrame:
+    """Publishes last year's model as CSV, updates it with the new year, and counts the rows that came and went."""
+    editions_table = read_table(spark, root, "registry_editions")
+    return publishing.model_update(spark, fresh_folder(spark, "published"), _raw(spark, root), editions_table)
+
+
 # Reports.
 
 

@@ -76,7 +76,7 @@ def export_model(spark: SparkSession, model: Model, directory: str) -> DataFrame
     """
     written = csv_sink(model.tables(), directory)
     counts = [
-        _read_model_csv(spark, name, path)
+        read_model_csv(spark, name, path)
         .groupBy()
         .count()
         .select(F.lit(name).alias("table"), F.col("count").cast("long").alias("rows"))
@@ -85,7 +85,7 @@ def export_model(spark: SparkSession, model: Model, directory: str) -> DataFrame
     return union_all(counts)
 
 
-def _read_model_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
+def read_model_csv(spark: SparkSession, name: str, path: str) -> DataFrame:
     return csv_scan(spark, path, MODEL_SCHEMAS[name], null_tokens=("",), multi_line=True)
 
 
@@ -142,7 +142,7 @@ def round_trip_model(spark: SparkSession, model: Model, directory: str) -> DataF
     """
     tables = {name: df.select(*MODEL_SCHEMAS[name].fieldNames()) for name, df in model.tables().items()}
     written = csv_sink(tables, directory)
-    return union_all([compare_tables(name, tables[name], _read_model_csv(spark, name, path)) for name, path in written.items()])
+    return union_all([compare_tables(name, tables[name], read_model_csv(spark, name, path)) for name, path in written.items()])
 
 
 __all__ = [

@@ -180,3 +180,21 @@ def test_education_gap_spreads_offerings_by_population(model):
     assert len(got) == 8
     # two locations' worth of offerings for the 110 people of the band, all of whom live in ALFA
     assert got[("ALFA", "secondary")] == (2, 2.0, 1.0) and got[("BETA", "secondary")] == (0, 0.0, None)
+
+
+def test_spellings_of_a_province_do_not_raise_its_average(model, spark):
+    two_names = model.with_tables(
+        province=spark.createDataFrame([(1, "NORTE"), (1, "EL NORTE")], PROVINCE),
+        department=spark.createDataFrame([(1, 1, "A"), (2, 1, "B"), (3, 1, "C")], DEPARTMENT),
+        employment=spark.createDataFrame([(d, 111111, "Varones", n, 1, 0) for d, n in ((1, 10), (2, 20), (3, 60))], EMPLOYMENT),
+    )
+    # 90 jobs over six catalogue rows: all above 15 stay
+    assert sorted(r.department for r in reports.leading_activity(two_names).collect()) == ["B", "B", "C", "C"]
+
+
+def test_a_department_without_any_known_kindergarten_population_is_left_out(model, spark):
+    people = [(101, 3, None), (101, 4, None), (102, 3, None), (102, 30, 5), (103, 50, None)]
+    unknown = model.with_tables(population=spark.createDataFrame(people, POPULATION))
+    got = {r.department: r for r in reports.education_coverage(unknown).collect()}
+    assert got.keys() == {"BETA", "GAMMA"}
+    assert got["BETA"].kindergarten_population == got["GAMMA"].kindergarten_population == 0
