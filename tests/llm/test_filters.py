@@ -81,6 +81,21 @@ def test_the_url_model_carries_rules_over_to_similar_urls(spark):
     assert len(open_ones) == 100 and right >= 95
 
 
+def test_urls_are_judged_by_their_query_too(spark):
+    rows = [(i, f"http://site.{'net' if i % 2 else 'org'}/a?go={'casino-win' if i % 2 else 'school-book'}{i}") for i in range(300)]
+    rows += [(1000, "http://site.com/a?go=casino-win"), (1001, "http://site.com/a?go=school-book"), (1002, "casino-win casino-win"), (1003, "school-book, school-book"), (1004, "http://site.com/" + "school-book/" * 5000)]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), ["net/"], ["org/"])
+    got = {r.page_id: r.verdict for r in judged.where("rule IS NULL").select("row.page_id", "verdict").collect()}
+    assert got == {1000: "block", 1001: "allow", 1002: "block", 1003: "allow", 1004: "allow"}
+
+
+@pytest.mark.parametrize("blocked, allowed", [(["net/"], []), ([], ["net/"]), ([], [])])
+def test_without_two_kinds_of_decided_urls_all_others_are_allowed(spark, blocked, allowed):
+    rows = [(i, f"http://a{i}.{'net' if i % 2 else 'org'}/p") for i in range(40)]
+    judged = judge_urls(spark.createDataFrame(rows, "page_id long, url string"), blocked, allowed).where("rule IS NULL").collect()
+    assert len(judged) >= 20 and {(r.score, r.verdict) for r in judged} == {(0.0, "allow")}
+
+
 @pytest.fixture(scope="module")
 def files(spark):
     mit, gpl = "Released under the MIT License.", "This work is licensed under the GNU General Public License, version 3."
