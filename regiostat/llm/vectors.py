@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
@@ -12,8 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.llm.components import connected, meeting_parts, name_groups
+from regiostat.llm.words import BASE, mixed
 from regiostat.session import materialize
 
+#: Vectors of a leaf that one task sends down its further splits.
+LEAF_PART = 5000
 LEAF_TYPE = "block long, node long, leaves array<long>"
 LINK_TYPE = "node long, linked long, a long, b long"
 
@@ -22,16 +26,18 @@ LINK_TYPE = "node long, linked long, a long, b long"
 class Forest:
     """How the trees split the vectors.
 
-    A leaf holds about ``leaf_rows`` vectors. ``spill`` is the distance from a
+    A leaf holds about ``leaf_rows`` vectors, however many there are in all. ``spill`` is the distance from a
     split, in standard deviations of a linked pair's distance along a random
-    direction, within which vectors go to both sides. The splits are placed by
-    at most about ``sample_rows`` vectors; all vectors are in the trees.
+    direction, within which vectors go to both sides. The first splits are placed by
+    at most about ``sample_rows`` vectors, and those of a leaf that is still
+    too large by ``leaf_sample`` of its own; all vectors are in the trees.
     """
 
     trees: int = 4
     leaf_rows: int = 800
     spill: float = 0.5
     sample_rows: int = 50_000
+    leaf_sample: int = 8000
     seed: int = 11
 
 
@@ -75,6 +81,7 @@ def link_vectors(rows: DataFrame, least: float = 0.9, forest: Forest = Forest(),
     samples, numbers = dict(_by_length(sample)), count()
     trees = {size: grow(_matrix(sample.take(samples.get(size, pa.array([], pa.int64())))), part, least, forest, numbers) for size in sorted(sizes)}
     leaves = materialize(nodes.select("node", "vector").mapInArrow(_leaves(trees), LEAF_TYPE), "leaves")
+    leaves = split_large(leaves, nodes.select("node", "vector"), least, forest)
     members = meeting_parts(leaves, "node").join(nodes, "node")
     found = materialize(members.groupBy("block", "first", "second").applyInArrow(_compared(least), LINK_TYPE), "links")
 
@@ -108,6 +115,67 @@ def grow(sample: np.ndarray, part: float, least: float, forest: Forest, numbers:
     return [first] if isinstance(first, int) else [first, *(grown(sample) for _ in range(forest.trees - 1))]
 
 
+def split_large(leaves: DataFrame, nodes: DataFrame, least: float, forest: Forest) -> DataFrame:
+    """Splits leaves with over four times ``leaf_rows`` vectors, until there are none but groups too close to part.
+
+    A task grows the further splits of a leaf from a sample of it, and its
+    vectors are sent down there in parts, so no task holds a whole leaf.
+    """
+    whole, split = leaves.select("block", "node", F.lit(False).alias("close")), False
+    while True:
+        large = whole.where("NOT close").groupBy("block").agg(F.count("*").alias("n")).where(F.col("n") > 4 * forest.leaf_rows)
+        large = materialize(large.withColumn("parts", F.ceil(F.col("n") / LEAF_PART).cast("int")), "blocks")
+        if large.isEmpty():
+            break
+        split = True
+        inside = whole.join(large, "block")
+        chosen = F.pmod(F.xxhash64("node", "block"), F.lit(1_000_003)) < F.lit(forest.leaf_sample) / F.col("n") * 1_000_003
+        sample = inside.where(chosen).join(nodes, "node").select("block", "n", "vector")
+        trees = materialize(sample.groupBy("block").applyInArrow(_grown_below(least, forest), "block long, tree binary"), "trees")
+        trees = trees.join(large, "block").select("block", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), "tree")
+        dealt = inside.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")).join(nodes, "node").select("block", "part", "node", "vector")
+        below = dealt.groupBy("block", "part").cogroup(trees.groupBy("block", "part")).applyInArrow(_sent_below, "block long, node long, close boolean")
+        whole = materialize(whole.join(large.select("block"), "block", "left_anti").unionByName(below), "leaves")
+    if not split:
+        return leaves
+    own = whole.groupBy("node").agg(F.collect_set("block").alias("leaves"))
+    return materialize(own.select(F.explode("leaves").alias("block"), "node", "leaves"), "leaves")
+
+
+def _grown_below(least: float, forest: Forest) -> Callable:
+    def grown(sample: pa.Table) -> pa.Table:
+        vectors = _matrix(sample["vector"].combine_chunks())
+        part = min(1.0, len(vectors) / sample["n"][0].as_py())
+        tree = grow(vectors, part, least, replace(forest, trees=1, seed=sample["block"][0].as_py() % (1 << 32)), count())[0]
+        return pa.table({"block": sample["block"][:1], "tree": pa.array([pickle.dumps(tree)])})
+
+    return grown
+
+
+def _sent_below(members: pa.Table, trees: pa.Table) -> pa.Table:
+    """The new leaves of some vectors of one leaf; a leaf without a sample or a split stays as it is."""
+    tree = pickle.loads(trees["tree"][0].as_py()) if len(trees) else 0
+    if not len(members) or isinstance(tree, int):
+        return members.select(["block", "node"]).append_column("close", pa.array(np.ones(len(members), bool)))
+    leaf, row = _sent_down([tree], _matrix(members["vector"].combine_chunks()))
+    block = mixed(members["block"].to_numpy()[row].view(np.uint64) + (leaf.astype(np.uint64) + np.uint64(1)) * BASE)
+    return pa.table({"block": block.view(np.int64), "node": members["node"].take(pa.array(row)), "close": np.zeros(len(row), bool)})
+
+
+def _sent_down(trees: list[Split | int], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The leaves that the vectors reach, and the row of the vector for each."""
+    found, waiting = [], [(tree, np.arange(len(vectors))) for tree in trees]
+    while waiting:
+        at, rows = waiting.pop()
+        if isinstance(at, int):
+            found.append((np.full(len(rows), at), rows))
+        elif len(rows):
+            along = vectors[rows] @ at.direction
+            waiting += [(at.left, rows[along <= at.high]), (at.right, rows[along >= at.low])]
+    leaf, row = (np.concatenate(x) for x in zip(*found, strict=True))
+    return leaf, row
+
+
 def _by_length(vectors: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     """Each length that occurs, with the places of its vectors."""
     lengths = vectors.value_lengths().to_numpy(zero_copy_only=False)
@@ -117,19 +185,11 @@ def _by_length(vectors: pa.Array) -> Iterator[tuple[int, pa.Array]]:
 
 def _leaves(trees: dict[int, list[Split | int]]) -> Callable:
     def routed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for mixed in batches:
-            for length, places in _by_length(mixed["vector"]):
-                batch = mixed.take(places)
-                vectors, found = _matrix(batch["vector"]), []
-                waiting = [(tree, np.arange(len(vectors))) for tree in trees[length]]
-                while waiting:
-                    at, rows = waiting.pop()
-                    if isinstance(at, int):
-                        found.append((np.full(len(rows), at), rows))
-                    elif len(rows):
-                        along = vectors[rows] @ at.direction
-                        waiting += [(at.left, rows[along <= at.high]), (at.right, rows[along >= at.low])]
-                leaf, row = (np.concatenate(x) for x in zip(*found, strict=True))
+        for found in batches:
+            for length, places in _by_length(found["vector"]):
+                batch = found.take(places)
+                vectors = _matrix(batch["vector"])
+                leaf, row = _sent_down(trees[length], vectors)
                 order = np.lexsort((leaf, row))
                 leaf, row = leaf[order], row[order]
                 ends = np.searchsorted(row, np.arange(len(vectors) + 1))

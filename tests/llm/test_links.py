@@ -11,7 +11,7 @@ from regiostat.llm import components, mixing
 from regiostat.llm.components import connected_components
 from regiostat.llm.jaccard import drop_similar, similar_groups
 from regiostat.llm.mixing import mix, share_targets, take_copies, word_count
-from regiostat.llm.vectors import Forest, Split, grow, link_vectors
+from regiostat.llm.vectors import Forest, Split, grow, link_vectors, split_large
 from tests.llm.conftest import frame, made_up_text
 
 
@@ -108,6 +108,40 @@ def test_similar_vectors_are_not_split_without_end(spark):
     assert got == dict(enumerate((vectors @ vectors.T >= 0.9).sum(1) - 1))
 
 
+def test_leaves_stay_small_however_many_vectors_there_are(spark):
+    random = np.random.default_rng(5)
+    close = random.normal(size=16) + 0.001 * random.normal(size=(500, 16))
+    forest = Forest(leaf_rows=50, sample_rows=300, leaf_sample=400)
+    for count in (1500, 6000):
+        vectors = np.vstack([random.normal(size=(count, 16)), close])
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<double>")
+        whole = nodes.select(F.lit(7).cast("long").alias("block"), "node", F.array(F.lit(7).cast("long")).alias("leaves"))
+        rows = split_large(whole, nodes, 0.9, forest).collect()
+        leaves = {}
+        for r in rows:
+            leaves.setdefault(r.block, set()).add(r.node)
+            assert r.block in r.leaves
+        assert set().union(*leaves.values()) == set(range(len(vectors)))
+        # vectors too close to part stay together
+        spread = [len(leaf) for leaf in leaves.values() if sum(node >= count for node in leaf) < 100]
+        assert max(spread) <= 4 * forest.leaf_rows
+        assert max(map(len, leaves.values())) >= 500
+
+
+def test_links_are_found_below_later_splits(spark):
+    random = np.random.default_rng(6)
+    base = random.normal(size=(1500, 24))
+    vectors = np.vstack([base, base + 0.3 * random.normal(size=base.shape)])
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = vectors @ vectors.T >= 0.9
+    np.fill_diagonal(linked, False)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in link_vectors(rows, forest=Forest(leaf_rows=60, sample_rows=100, leaf_sample=500)).collect()}
+    wanted = linked.sum(1)
+    assert all(got[i] <= wanted[i] for i in got) and sum(got.values()) >= 0.95 * wanted.sum() > 1000
+
+
 def test_vectors_of_every_length_are_linked(spark):
     rng = np.random.default_rng(9)
     long, short = rng.normal(size=(30, 12)), rng.normal(size=(5, 7))
