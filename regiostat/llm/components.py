@@ -11,6 +11,8 @@ from regiostat.session import materialize
 
 #: Members of a block that one task compares with each other.
 MAX_BLOCK = 1000
+#: Values that all those members may have together.
+MAX_BLOCK_VALUES = 2_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -56,13 +58,17 @@ def name_groups(rows: DataFrame, links: DataFrame, node: str, id_column: str) ->
     return joined.withColumn("component_id", F.coalesce("component_id", id_column)).drop("group")
 
 
-def meeting_parts(members: DataFrame, member: str) -> DataFrame:
+def meeting_parts(members: DataFrame, member: str, size: str | None = None) -> DataFrame:
     """Deals the members of each ``block`` into parts of about ``MAX_BLOCK``, of which every two meet.
 
+    If members are of different sizes, ``size`` names the column with each
+    one's number of values; a part then has about ``MAX_BLOCK_VALUES`` at most.
     Adds ``part`` and the pair of parts ``first`` and ``second`` that a row is
     for. A block that fits into one part has one row per member.
     """
-    sizes = materialize(members.groupBy("block").agg(F.ceil(F.count("*") / MAX_BLOCK).cast("int").alias("parts")), "blocks")
+    values = F.sum(size) if size else F.lit(0)
+    parts = F.ceil(F.greatest(F.count("*") / MAX_BLOCK, values / MAX_BLOCK_VALUES)).cast("int")
+    sizes = materialize(members.groupBy("block").agg(parts.alias("parts")), "blocks")
     dealt = members.join(sizes, "block").withColumn("part", F.pmod(F.xxhash64(member), F.col("parts")).cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     return dealt.withColumns({"first": F.least("part", "other"), "second": F.greatest("part", "other")}).drop("parts", "other")

@@ -56,12 +56,12 @@ def shingle_sets(texts: TextBytes, words: int) -> tuple[np.ndarray, np.ndarray]:
     hashes = texts.hashes(starts, stops, lower=True)
     count = np.bincount(owner, minlength=len(texts))
     values, owners = [], []
-    for length in range(1, words + 1):
+    for length in [*np.intersect1d(count, range(1, words)), words]:
         windows = max(0, len(hashes) - length + 1)
         whole = owner[:windows] == owner[len(owner) - windows :]
         if length < words:
             whole &= count[owner[:windows]] == length
-        values.append(mixed(rolling(hashes, length)[whole] + np.uint64(length)))
+        values.append(mixed(rolling(hashes, int(length))[whole] + np.uint64(length)))
         owners.append(owner[:windows][whole])
     values, owners = np.concatenate(values), np.concatenate(owners)
     order = np.lexsort((values, owners))
@@ -128,7 +128,7 @@ def drop_similar(docs: DataFrame, rule: Similarity = Similarity(), id_column: st
 
 
 def _blocks(sets: DataFrame, rule: Similarity) -> DataFrame:
-    """Which sets must meet: ``block`` and ``set_id``, so that each pair that passes both filters shares a block.
+    """Which sets must meet: ``block``, ``set_id`` and ``n_shingles``, so that each pair that passes both filters shares a block.
 
     A block belongs to the smallest set id that has a shingle, so sets that
     share many shingles share few blocks.
@@ -140,14 +140,14 @@ def _blocks(sets: DataFrame, rule: Similarity) -> DataFrame:
     # a partner may be smaller, down to the least that can still be similar
     needed = rule.first_shared(rule.least_shared(F.col("n_shingles")))
     rarest = F.slice("shared", F.lit(1), (F.size("shared") - needed + 1).cast("int"))["shingle"]
-    index = materialize(shared.where(F.size("shared") >= needed).select("set_id", F.explode(rarest).alias("shingle")), "shingles")
+    index = materialize(shared.where(F.size("shared") >= needed).select("set_id", "n_shingles", F.explode(rarest).alias("shingle")), "shingles")
     owners = index.groupBy("shingle").agg(F.min("set_id").alias("block"), F.max("set_id").alias("high")).where("block != high").drop("high")
-    return materialize(index.join(materialize(owners, "shingles"), "shingle").select("block", "set_id").distinct(), "blocks")
+    return materialize(index.join(materialize(owners, "shingles"), "shingle").select("block", "set_id", "n_shingles").distinct(), "blocks")
 
 
 def _members(rows: DataFrame, sets: DataFrame, blocks: DataFrame, rule: Similarity) -> DataFrame:
     """The whole sets of each block, for every two parts that meet."""
-    split = meeting_parts(blocks, "set_id").drop("part")
+    split = meeting_parts(blocks, "set_id", "n_shingles").drop("part", "n_shingles")
     one = sets.join(blocks.select("set_id").distinct(), "set_id").groupBy("set_id").agg(F.min("doc_id").alias("own_id"))
     texts = rows.join(broadcast_if_small(materialize(one, "blocks")), F.col("doc_id").eqNullSafe(F.col("own_id")))
     whole = texts.select("set_id", _shingled(F.col("text"), rule, whole=True).alias("found"))

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiostat.llm.words import SPACE, TextBytes, mixed, repeated, rolling, running, slices
+from regiostat.llm.words import CHARACTERS, TextBytes, mixed, repeated, rolling, running, slices
 
-SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
+SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>")).astype(np.int64)
 
 
 @dataclass(frozen=True)
@@ -74,8 +74,7 @@ def _measure(texts: TextBytes, rules: RepetitionRules) -> dict[str, np.ndarray]:
     count = len(texts)
     starts, stops = texts.words()
     owner = texts.texts_of(starts)
-    before = texts.characters()
-    chars = before[stops] - before[starts]
+    chars = texts.sums(CHARACTERS, starts, stops)
 
     def per_text(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
         return np.bincount(owners, values, count).astype(np.int64)
@@ -99,11 +98,10 @@ def _measure(texts: TextBytes, rules: RepetitionRules) -> dict[str, np.ndarray]:
     kept = ~failed & (dup_line_chars <= rules.lines * word_chars)
     for (_, share), inside in zip(rules.ngrams, ngram_chars, strict=True):
         kept &= inside <= share * word_chars
-    symbols = running(SYMBOLS[texts.data].astype(np.int64))
     return {
         "n_words": words,
         "word_chars": word_chars,
-        "n_symbols": symbols[texts.ends[1:]] - symbols[texts.ends[:-1]],
+        "n_symbols": texts.sums(SYMBOLS, texts.ends[:-1], texts.ends[1:]),
         "n_dup_lines": dup_lines,
         "n_repeat_words": repeat_words,
         "dup_line_chars": dup_line_chars,

@@ -18,6 +18,10 @@ SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 SLICE_BYTES = 1_000_000
+#: Bytes whose running sums are in memory at once.
+BLOCK_BYTES = 1 << 20
+#: 1 for each byte that starts a code point.
+CHARACTERS = ((np.arange(256) & 0xC0) != 0x80).astype(np.int64)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -92,15 +96,32 @@ class TextBytes:
         """The number of the text that each span lies in."""
         return np.searchsorted(self.ends, starts, "right") - 1
 
-    def characters(self) -> np.ndarray:
-        """Code points before each byte position."""
-        return running(((self.data & 0xC0) != 0x80).astype(np.int64))
+    def sums(self, values: np.ndarray, starts: np.ndarray, stops: np.ndarray, powers: tuple[np.ndarray, np.ndarray] | None = None) -> np.ndarray:
+        """The sum over each span's bytes of what ``values`` has for them; spans are in order and don't overlap.
+
+        ``powers`` has a factor for each place in a block of ``BLOCK_BYTES``,
+        and one for each block. Only one block is summed up at a time, so a
+        very long text takes little more memory than its own bytes.
+        """
+        before = [np.zeros(len(places), values.dtype) for places in (starts, stops)]
+        done = np.zeros(1, values.dtype)
+        for block, first in enumerate(range(0, len(self.data) + 1, BLOCK_BYTES)):
+            own = values[self.data[first : first + BLOCK_BYTES]]
+            total = running(own * powers[0][: len(own)] if powers else own)
+            factor = powers[1][block : block + 1] if powers else 1
+            for places, out in zip((starts, stops), before, strict=True):
+                low, high = np.searchsorted(places, [first, first + BLOCK_BYTES])
+                out[low:high] = done + total[places[low:high] - first] * factor
+            done = done + total[-1:] * factor
+        return before[1] - before[0]
 
     def hashes(self, starts: np.ndarray, stops: np.ndarray, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of each span's bytes, with A-Z as a-z if ``lower``."""
-        codes, powers, inverses = _tables(1 << max(16, len(self.data).bit_length()))
-        total = running(codes[LOWER[self.data] if lower else self.data] * powers[: len(self.data)])
-        return mixed((total[stops] - total[starts]) * inverses[starts] + (stops - starts).astype(np.uint64))
+        """A 64-bit hash of each span's bytes, with A-Z as a-z if ``lower``; spans are in order and don't overlap."""
+        codes, powers, inverses = _tables()
+        blocks = len(self.data) // BLOCK_BYTES + 1
+        total = self.sums(codes[LOWER] if lower else codes, starts, stops, (powers[:-1], _powers(powers[-1], blocks)))
+        shifted = total * inverses[starts % BLOCK_BYTES] * _powers(inverses[-1], blocks)[starts // BLOCK_BYTES]
+        return mixed(shifted + (stops - starts).astype(np.uint64))
 
 
 def running(values: np.ndarray) -> np.ndarray:
@@ -141,11 +162,16 @@ def _offsets(texts: pa.Array) -> np.ndarray:
     return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
 
 
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    """The first powers of a 64-bit number, from 1 on."""
+    out = np.full(count, base)
+    out[0] = 1
+    return np.cumprod(out)
+
+
 @lru_cache(maxsize=1)
-def _tables(size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A code per byte value; the powers of ``BASE`` and of its inverse."""
+def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A code per byte value; the powers of ``BASE`` and of its inverse up to that of a whole block."""
     codes = mixed(np.arange(1, 257, dtype=np.uint64) * BASE)
     inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
-    powers, inverses = np.full(size, BASE), np.full(size, inverse)
-    powers[0] = inverses[0] = 1
-    return codes, np.cumprod(powers), np.cumprod(inverses)
+    return codes, _powers(BASE, BLOCK_BYTES + 1), _powers(inverse, BLOCK_BYTES + 1)
