@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -25,6 +26,8 @@ PIECE_COLUMNS = {
 PIECE_TYPE = ", ".join(f"`{name}` {kind}" for name, kind in PIECE_COLUMNS.items())
 ARROW_TYPES = {"long": pa.int64(), "binary": pa.binary()}
 BATCH_ROWS = 2000
+#: Tasks whose leftover pieces of a class meet in one task.
+MERGED_TASKS = 256
 #: Sequence ids carry the task that filled the sequence above this many bits.
 TASK_BITS = 33
 
@@ -37,8 +40,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capaci
     into few pieces, and any ``k`` pieces of class ``k`` fill a sequence up to
     the rounding of the class. Every task fills the sequences of each class on
     its own, without knowing of the others. What is left, fewer than ``k``
-    pieces of a class from each task, meets once more by class, and the rest of
-    that (fewer than ``k`` pieces of each class in all) shares mixed sequences.
+    pieces of a class from each task, meets again by class, from
+    ``MERGED_TASKS`` tasks at a time until one group is left. The rest of that
+    (fewer than ``k`` pieces of each class in all) shares mixed sequences.
 
     Returns a row per piece: ``doc_id``, ``doc_tokens`` (with the end token),
     ``start`` in the document, ``length``, ``ids`` as little-endian unsigned
@@ -47,15 +51,19 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int = 0, capaci
     occur. Other columns are ignored.
     """
     rows = docs.select(docs[id_column].cast("long").alias("doc_id"), docs[text_column].alias("text"))
-    first = materialize(rows.mapInArrow(_encode_and_fill(tokenizer_path, end_id, capacity), PIECE_TYPE), "pieces")
+    levels = [materialize(rows.mapInArrow(_encode_and_fill(tokenizer_path, end_id, capacity), PIECE_TYPE), "pieces")]
+    # a piece without an offset has the number of its task as sequence_id
+    tasks = 1 + (levels[0].where("offset IS NULL").agg(F.max("sequence_id")).first()[0] or 0)
     # in a fixed order, so that a repeated task fills the same sequences
     order = ["length", "doc_id", "start", "ids"]
-    by_class = first.where("sequence_id IS NULL").repartition("length").sortWithinPartitions(*order)
-    second = materialize(by_class.mapInArrow(_fill_again(capacity), PIECE_TYPE), "pieces")
-    rest = second.where("sequence_id IS NULL").coalesce(1).sortWithinPartitions(*order)
-    third = rest.mapInArrow(_fill_mixed(capacity), PIECE_TYPE)
-    full = [x.where("sequence_id IS NOT NULL").withColumn("sequence_id", F.expr(f"3 * sequence_id + {level}")) for level, x in enumerate((first, second, third))]
-    return full[0].unionByName(full[1]).unionByName(full[2])
+    while len(levels) == 1 or tasks > 1:
+        tasks = -(-tasks // MERGED_TASKS)
+        by_class = levels[-1].where("offset IS NULL").repartition("length", F.col("sequence_id") % tasks).sortWithinPartitions(*order)
+        levels.append(materialize(by_class.mapInArrow(_fill_again(capacity), PIECE_TYPE), "pieces"))
+    rest = levels[-1].where("offset IS NULL").coalesce(1).sortWithinPartitions(*order)
+    levels.append(rest.mapInArrow(_fill_mixed(capacity), PIECE_TYPE))
+    full = [x.where("offset IS NOT NULL").withColumn("sequence_id", F.col("sequence_id") * len(levels) + level) for level, x in enumerate(levels)]
+    return reduce(DataFrame.unionByName, full)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
@@ -94,7 +102,7 @@ class ClassBins:
         return [x | {"sequence_id": self.next_id - 1} for x in waiting]
 
     def rest(self) -> list[dict]:
-        return [x | {"sequence_id": None, "offset": None} for waiting in self.open.values() for x in waiting]
+        return [x | {"sequence_id": self.next_id >> TASK_BITS, "offset": None} for waiting in self.open.values() for x in waiting]
 
 
 def _fill(pieces: Iterator[dict], capacity: int) -> Iterator[pa.RecordBatch]:
