@@ -16,7 +16,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regiostat.llm.words import SPACE, TextBytes, mixed, running, slices
+from regiostat.llm.words import SPACE, TextBytes, mixed, slices
+from regiostat.session import materialize
 
 STATISTICS = (
     "words", "bytes", "word_length", "longest_word", "upper", "lower", "digit", "space", "symbol", "stop", "exclamation", "accented", "lines", "distinct_words", "top_word", "capital_words", "marked_words",
@@ -36,8 +37,7 @@ def statistics(texts: TextBytes) -> np.ndarray:
     some_words, some_bytes = np.maximum(words, 1), np.maximum(sizes, 1)
 
     def share(kind: np.ndarray) -> np.ndarray:
-        total = running(kind[data].astype(np.int64))
-        return (total[texts.ends[1:]] - total[texts.ends[:-1]]) / some_bytes
+        return texts.sums(kind.astype(np.int64), texts.ends[:-1], texts.ends[1:]) / some_bytes
 
     def of_words(which: np.ndarray) -> np.ndarray:
         return np.bincount(owner, which, count) / some_words
@@ -151,8 +151,9 @@ def fit_quality(labelled: DataFrame, size: int = 256, width: float = 4.0, ridge:
     mean, scale = np.array(values, float).reshape(2, -1)
     features = FourierFeatures(mean, np.maximum(scale, 1e-3), size, width, seed)
     part = min(1.0, max_rows / count)
-    used = labelled.where((F.pmod("hash", F.lit(1_000_003)) < part * 1_000_003)).select("statistics", F.col("label").cast("double"), F.pmod(F.shiftright("hash", 32), F.lit(FOLDS)).alias("fold"))
-
+    sample = labelled.where((F.pmod("hash", F.lit(1_000_003)) < part * 1_000_003)).select("statistics", F.col("label").cast("double"), F.pmod(F.shiftright("hash", 32), F.lit(FOLDS)).alias("fold"))
+    # written first, so that only the sample is read by few tasks
+    used = materialize(sample, "labelled")
     rows = used.coalesce(16).mapInArrow(_normal_equations(features), "fold int, sums binary").collect()
     sums = np.zeros((FOLDS, size + 2, size + 2))
     for row in rows:

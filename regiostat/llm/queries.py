@@ -19,9 +19,12 @@ from regiostat.llm.token_counts import count_tokens
 from regiostat.llm.token_store import read_tokens, write_tokens
 from regiostat.llm.url_filter import judge_urls
 from regiostat.llm.vectors import link_vectors
+from regiostat.operators.joins import broadcast_if_small
 from regiostat.session import fresh_folder, materialize
 
 MAX_CONTEXT_TOKENS = 4096
+#: Labelled documents that the quality classifier is fitted to, at most.
+MAX_LABELS = 500_000
 #: The lowest quality score of a document that is kept.
 MIN_QUALITY = 0.3
 #: Words that a mix takes, as a share of all there are.
@@ -61,10 +64,17 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     return on_source(mixed, targets, "inner").select("row.doc_id", "size", "source_size", "target", taken)
 
 
-def quality_model(statistics: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """The classifier of ``labels.quality``, fitted without the documents that are held out."""
-    known = labels.where(~held_out(labels["doc_id"])).groupBy("doc_id").agg(F.max("quality").alias("label"))
-    return fit_quality(statistics.join(known, "doc_id").withColumn("key", F.col("doc_id")))
+def known_labels(labels: DataFrame) -> DataFrame:
+    """A ``label`` for each document to learn from: at most about ``MAX_LABELS``, by hash, none held out."""
+    known = labels.where(~held_out(labels["doc_id"]) & labels["quality"].isNotNull())
+    known = materialize(known.groupBy("doc_id").agg(F.max("quality").alias("label")), "labels")
+    part = min(1.0, MAX_LABELS / max(1, known.count()))
+    return broadcast_if_small(known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < part * 1_000_003), 2 * MAX_LABELS)
+
+
+def quality_model(statistics: DataFrame, known: DataFrame) -> QualityModel | None:
+    """The classifier fitted to ``known_labels``."""
+    return fit_quality(statistics.join(known, "doc_id").withColumn("key", F.col("doc_id")), max_rows=MAX_LABELS)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -76,7 +86,7 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     """A quality score for every document, learned from the labelled ones that are not held out."""
     docs = table(spark, root, "documents")
     statistics = materialize(docs.select("doc_id", document_statistics(docs["text"]).alias("statistics")), "statistics")
-    model = quality_model(statistics, table(spark, root, "labels"))
+    model = quality_model(statistics, known_labels(table(spark, root, "labels")))
     scored = statistics.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score_quality(F.col("statistics"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
