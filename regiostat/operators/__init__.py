@@ -22,7 +22,7 @@ from regiostat.operators.joins import (
     join_aggregates,
     join_normalized,
 )
-from regiostat.operators.keys import duplicate_keys, orphan_keys
+from regiostat.operators.keys import duplicate_keys, orphan_keys, orphan_rows
 from regiostat.operators.ordering import bottom_k, sort_rows, top_k
 from regiostat.operators.ranges import running_totals, weighted_quantiles
 from regiostat.operators.reshape import union_all, unpivot_flags, unpivot_pairs
@@ -48,6 +48,7 @@ __all__ = [
     "join_aggregates",
     "join_normalized",
     "orphan_keys",
+    "orphan_rows",
     "project_rename",
     "rank_groups",
     "recode",

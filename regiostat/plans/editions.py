@@ -13,9 +13,12 @@ from regiostat.config import ModelConfig
 from regiostat.functions.text import is_blank, plain_name
 from regiostat.operators.filters import recode
 from regiostat.operators.joins import broadcast_if_small
+from regiostat.operators.keys import orphan_rows
 from regiostat.session import materialize
 
 STATE_NAMES = ("name", "sector", "province", "department", "setting", "locality_code")
+#: What is shown of a school that closed.
+CLOSED_NAMES = ("name", "province", "sector", "department")
 
 
 def named_departments(editions: DataFrame, catalogue: DataFrame, config: ModelConfig = ModelConfig()) -> DataFrame:
@@ -107,3 +110,17 @@ def school_history(editions: DataFrame) -> DataFrame:
     run = F.col("_year") - F.row_number().over(Window.partitionBy(*state).orderBy("edition"))  # a row per edition
     runs = numbered.withColumn("_run", run).groupBy(*state, "_run")
     return runs.agg(F.min("edition").alias("first_edition"), F.max("edition").alias("last_edition"), F.max("_newest").alias("current")).drop("_run")
+
+
+def closed_schools(editions: DataFrame) -> DataFrame:
+    """Schools that earlier editions list and the newest one does not, as they were last listed.
+
+    Of several rows in a school's last edition, the one whose names come last
+    in order is shown. ``editions`` counts the years with the school.
+    """
+    newest = editions.agg(F.max("edition")).first()[0]
+    current = F.coalesce(F.col("edition") == newest, F.lit(False))
+    gone = orphan_rows(editions.where(~current).select("school_id", "edition", *CLOSED_NAMES), editions.where(current), "school_id")
+    last = F.max(F.struct("edition", *CLOSED_NAMES)).alias("last")
+    found = gone.groupBy("school_id").agg(last, F.min("edition").alias("first_edition"), F.count_distinct("edition").alias("editions"))
+    return found.select("school_id", *[f"last.{name}" for name in CLOSED_NAMES], "first_edition", F.col("last.edition").alias("last_edition"), "editions")

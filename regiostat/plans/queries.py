@@ -242,6 +242,11 @@ def school_history(spark: SparkSession, root: str) -> DataFrame:
     return editions.school_history(read_table(spark, root, "registry_editions"))
 
 
+def closed_schools(spark: SparkSession, root: str) -> DataFrame:
+    """Schools that the newest yearly registry no longer lists, as they were last listed."""
+    return editions.closed_schools(read_table(spark, root, "registry_editions"))
+
+
 def department_by_locality(spark: SparkSession, root: str) -> DataFrame:
     """Departments of schools that name none, by the votes of their locality's schools."""
     return editions.department_by_locality(read_table(spark, root, "registry_editions"), _model(spark, root).catalogue)

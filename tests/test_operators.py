@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from regiostat.functions import fold_name
+from regiostat.operators import keys
 from regiostat.operators import (
     above_group_average,
     argmax_with_ties,
@@ -21,6 +22,7 @@ from regiostat.operators import (
     join_aggregates,
     join_normalized,
     orphan_keys,
+    orphan_rows,
     project_rename,
     rank_groups,
     recode,
@@ -148,3 +150,14 @@ def test_joins_by_aggregates_and_folded_names(spark):
     lookup = spark.createDataFrame([("GUEMES", "RIO", 7)], "department string, province string, id bigint")
     matched = join_normalized(raw, lookup, [(fold_name("department"), "department"), (fold_name("province"), "province")])
     assert sorted((r.department, r.id) for r in matched.collect()) == [("GÜEMES", None), ("Güemes", 7)]
+
+
+@pytest.mark.parametrize("words", [1, 1 << 21])
+def test_orphans_by_filter_equal_a_plain_anti_join(spark, monkeypatch, words):
+    monkeypatch.setattr(keys, "MAX_FILTER_WORDS", words)
+    child = spark.range(3000).selectExpr("IF(id % 100 = 7, NULL, id % 1500) AS k", "id AS _row").repartition(5)
+    parent = spark.range(0, 3000, 2).selectExpr("CAST(IF(id % 50 = 0, NULL, id) AS int) AS k", "id AS other")
+    expected = sorted(map(tuple, orphan_keys(child, parent, "k").collect()), key=repr)
+    assert sorted(map(tuple, orphan_rows(child, parent, "k").collect()), key=repr) == expected and len(expected) > 1500
+    assert orphan_rows(child, parent.where("false"), "k").count() == 3000
+    assert orphan_rows(child.where("false"), parent, "k").count() == 0
