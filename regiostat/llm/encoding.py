@@ -6,6 +6,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from pathlib import Path
 
@@ -127,3 +128,14 @@ def _splits_before_spaces(settings: dict) -> bool:
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a file, kept for the later tasks of a worker."""
     return TextEncoder(path)
+
+
+@contextmanager
+def task_encoder(path: str) -> Iterator[TextEncoder]:
+    """The encoder of a file, without its words once the task is over: they would take memory from later stages."""
+    encoder = text_encoder(path)
+    try:
+        yield encoder
+    finally:
+        encoder.words.clear()
+        pa.default_memory_pool().release_unused()

@@ -11,7 +11,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiostat.llm.encoding import text_encoder
+from regiostat.llm.encoding import task_encoder
 from regiostat.session import materialize
 
 PIECE_COLUMNS = {
@@ -123,14 +123,15 @@ def _encode_and_fill(path: str, end_id: int, capacity: int) -> Callable:
     longest, end = cuts(capacity), end_id.to_bytes(4, "little")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), text_encoder(path).encode(batch["text"]), strict=True):
-                ids += end
-                total, start = len(ids) // 4, 0
-                while start < total:
-                    length = longest[min(capacity, total - start)]
-                    yield {"doc_id": doc_id, "doc_tokens": total, "start": start, "length": length, "ids": ids[4 * start : 4 * (start + length)]}
-                    start += length
+        with task_encoder(path) as encoder:
+            for batch in batches:
+                for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(batch["text"]), strict=True):
+                    ids += end
+                    total, start = len(ids) // 4, 0
+                    while start < total:
+                        length = longest[min(capacity, total - start)]
+                        yield {"doc_id": doc_id, "doc_tokens": total, "start": start, "length": length, "ids": ids[4 * start : 4 * (start + length)]}
+                        start += length
 
     return lambda batches: _fill(pieces(batches), capacity)
 

@@ -1,5 +1,6 @@
 """Token ids and counts against the tokenizers' own libraries, packing and stored files as exact round trips."""
 
+import gc
 import os
 import random
 
@@ -96,3 +97,17 @@ def test_packed_pieces_hold_every_token_once(odd_docs, no_docs, byte_file, expec
 
 def test_cuts_take_the_longest_class():
     assert packing.cuts(12) == [0, 1, 2, 3, 4, 4, 6, 6, 6, 6, 6, 6, 12]
+
+
+def test_workers_keep_no_words_after_packing(spark, byte_file):
+    """A worker lives on, so words that it still held would take memory from all later stages."""
+    # made-up words, no two alike
+    docs = spark.range(2000).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(1, 20), n -> translate(hex(xxhash64(id, n)), '0123456789', 'ghijklmnop'))) AS text")
+    packing.pack_documents(docs, byte_file).count()
+
+    def held(batches):
+        list(batches)
+        words = sum(len(x) for x in gc.get_objects() if type(x).__name__ == "MergedWords")
+        yield pa.RecordBatch.from_pydict({"words": [words]})
+
+    assert spark.range(0, 64, 1, 16).mapInArrow(held, "words long").agg(F.sum("words")).first()[0] == 0
